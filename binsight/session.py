@@ -60,3 +60,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A new folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "jobs", job, run_id or uuid.uuid4().hex)
+
+
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions by value for Python tasks.
+
+    Arrow-batched Python tasks (``applyInPandas`` / ``mapInPandas``) unpickle
+    their function on the executors. When the package is not installed there
+    (no ``--py-files``), pickling the module by value makes the function and
+    the helpers it calls travel with the task.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
