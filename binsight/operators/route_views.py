@@ -296,3 +296,53 @@ def notification_messages(notifications: DataFrame) -> DataFrame:
     msg = F.to_json(F.struct(F.lit("route_updated").alias("type"), "route_id", "circuit_id", "truck_id",
                              "stops", "distance_km", "duration_min"))
     return notifications.select("connection_id", msg.alias("message"))
+
+
+MARKER_SPACING_M = 250.0
+
+
+def line_segments(routes: DataFrame) -> DataFrame:
+    """Segments of each route's drawn line with start offset along the line (m)."""
+    pts = routes.select("route_id", F.posexplode(route_line(routes)).alias("i", "p"))
+    w = Window.partitionBy("route_id").orderBy("i")
+    seg = pts.select("route_id", "i", F.col("p")[0].alias("lat1"), F.col("p")[1].alias("lon1"),
+                     F.lead(F.col("p")[0]).over(w).alias("lat2"), F.lead(F.col("p")[1]).over(w).alias("lon2"))
+    seg = seg.where(F.col("lat2").isNotNull() | F.col("lon2").isNotNull())
+    from binsight.functions.geo import haversine_m
+    seg = seg.withColumn("len_m", F.coalesce(haversine_m(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")),
+                                             F.lit(0.0)))
+    run = Window.partitionBy("route_id").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    return seg.withColumn("start_m", F.coalesce(F.sum("len_m").over(run), F.lit(0.0)))
+
+
+def _interpolate(seg: DataFrame, at: Column) -> list[Column]:
+    frac = F.when(F.col("len_m") > 0, (at - F.col("start_m")) / F.col("len_m")).otherwise(F.lit(0.0))
+    return [(F.col("lat1") + (F.col("lat2") - F.col("lat1")) * frac).alias("latitude"),
+            (F.col("lon1") + (F.col("lon2") - F.col("lon1")) * frac).alias("longitude"),
+            bearing_deg(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("bearing_deg")]
+
+
+def route_polyline_markers(routes: DataFrame, spacing_m: float = MARKER_SPACING_M) -> DataFrame:
+    """Direction markers every ``spacing_m`` metres along each route's line
+    (stored geometry, else depot-stops-depot): position and segment bearing."""
+    seg = line_segments(routes)
+    first = F.floor(F.col("start_m") / spacing_m).cast("int") + 1
+    last = F.floor((F.col("start_m") + F.col("len_m")) / spacing_m).cast("int")
+    seg = seg.where(last >= first).withColumn("marker_no", F.explode(F.sequence(first, last)))
+    at = F.col("marker_no") * F.lit(spacing_m)
+    # A marker exactly at a segment end belongs to that segment; skip its duplicate at the next start.
+    seg = seg.where(at > F.col("start_m"))
+    return seg.select("route_id", "marker_no", at.alias("distance_m"), *_interpolate(seg, at))
+
+
+def point_at_distance(routes: DataFrame, distance_m: float) -> DataFrame:
+    """Position along each route's line at ``distance_m`` from its start
+    (clamped to the line's end)."""
+    seg = line_segments(routes)
+    total = Window.partitionBy("route_id")
+    seg = seg.withColumn("_total", F.sum("len_m").over(total))
+    at = F.least(F.lit(float(distance_m)), F.col("_total"))
+    hit = seg.where((F.col("start_m") <= at) & (at <= F.col("start_m") + F.col("len_m")))
+    w = Window.partitionBy("route_id").orderBy("i")
+    hit = hit.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+    return hit.select("route_id", at.alias("distance_m"), *_interpolate(hit, at))

@@ -134,3 +134,7 @@ def driver_route_notifications(spark: SparkSession, tables_dir: str, as_of: str
     at = F.lit(as_of).cast("timestamp") if as_of else _latest_instant(
         connections.where(F.col("circuit_id").isNotNull()), "connected_at")
     return rv.driver_route_notifications(_routes(spark, tables_dir), connections, at)
+
+
+def route_polyline_markers(spark: SparkSession, tables_dir: str, spacing_m: float = 250.0) -> DataFrame:
+    return rv.route_polyline_markers(_routes(spark, tables_dir), spacing_m)
