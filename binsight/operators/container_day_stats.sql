@@ -1,12 +1,12 @@
 -- Per (date, container): reading statistics rounded to 1 decimal, with the
--- container's circuit, zone, shift and position (DuckDB dialect, UTC session).
+-- container's circuit, zone, shift and position (DuckDB dialect; UTC dates).
 WITH m AS (
   SELECT DISTINCT message_id, received_at, container_id, "timestamp", fill_level, battery, temperature
   FROM sensor_messages WHERE container_id IS NOT NULL
 ), e AS (
   SELECT *, CAST(COALESCE(
       CASE WHEN regexp_matches("timestamp", '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$')
-           THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) END, received_at) AS DATE) AS date
+           THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) END, received_at) AT TIME ZONE 'UTC' AS DATE) AS date
   FROM m
 ), s AS (
   SELECT date, container_id, count(*) AS readings,
