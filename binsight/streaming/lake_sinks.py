@@ -27,7 +27,9 @@ def start_sensor_lake_sink(spark: SparkSession, source_dir: str, lake_path: str,
     """Land sensor messages once per message_id, partitioned by arrival hour."""
     messages = stream_table(spark, source_dir, "sensor_messages")
     once = messages.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["message_id"])
-    out = with_arrival_partitions(once, "received_at")
+    # Cluster each micro-batch on its arrival hour: one writer per hour folder,
+    # not one file per task and hour (no small-file storm).
+    out = with_arrival_partitions(once, "received_at").repartition(*ARRIVAL_PARTITIONS)
     writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy(*ARRIVAL_PARTITIONS).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -39,7 +41,7 @@ def start_route_lake_sink(spark: SparkSession, source_dir: str, lake_path: str,
     """Land route summaries exactly once each (repeats in the input stay
     repeated), partitioned by arrival hour; micro-batches every 15 minutes."""
     results = stream_table(spark, source_dir, "route_results")
-    out = with_arrival_partitions(results, "received_at")
+    out = with_arrival_partitions(results, "received_at").repartition(*ARRIVAL_PARTITIONS)
     writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy(*ARRIVAL_PARTITIONS).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
