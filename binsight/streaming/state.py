@@ -112,8 +112,11 @@ def start_state_upsert(spark: SparkSession, source_dir: str, containers: DataFra
     log, quarantine = os.path.join(out_dir, "changes"), os.path.join(out_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Two sinks read the same micro-batch: keep it once instead of recomputing it.
+        batch.persist()
         _write_batch(reading_changes(reading_events(batch, containers)), log, batch_id)
         _write_batch(quarantine_messages(batch, containers), quarantine, batch_id)
+        batch.unpersist()
 
     writer = once.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -232,6 +235,7 @@ def start_operational_stream(spark: SparkSession, source_dir: str, containers: D
     log, quarantine = os.path.join(out_dir, "changes"), os.path.join(out_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         msgs = batch.where(F.col("_src") == "reading").drop("_src", "action_id", "action")
         acts = batch.where(F.col("_src") == "action").select("action_id", "received_at", "container_id", "action")
         _write_batch(event_changes(unified_events(msgs, acts, containers)), log, batch_id)
@@ -244,6 +248,7 @@ def start_operational_stream(spark: SparkSession, source_dir: str, containers: D
         _write_batch(bad_acts.select(F.lit("action").alias("source"), F.col("action_id").alias("id"),
                                      "container_id", F.lit("rejected_action").alias("reason")),
                      os.path.join(out_dir, "quarantine_actions"), batch_id)
+        batch.unpersist()
 
     writer = tagged.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
