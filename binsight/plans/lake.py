@@ -221,8 +221,10 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_root: str, run_dat
         write_partitioned(dated, os.path.join(out_root, "gold", name), ["date"])
         counts.append(spark.read.schema(dated.schema).parquet(os.path.join(out_root, "gold", name)).groupBy(
             F.col("date").cast("string").alias("date")).count().withColumn("section", F.lit(name)))
-    for d in sorted(run_dates):
-        merge_trend(spark, results.where(F.col("date") <= d), os.path.join(out_root, "gold", "trends"), d)
+    # Successive merges d1 < d2 < ... end in the same table as one merge at the
+    # last date, so a catch-up over many dates merges once.
+    last = max(run_dates)
+    merge_trend(spark, results.where(F.col("date") <= last), os.path.join(out_root, "gold", "trends"), last)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
