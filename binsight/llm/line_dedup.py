@@ -51,19 +51,23 @@ def part_keys(words: Column) -> Column:
         F.xxhash64(F.lit("last"), m, F.slice(words, n - m + 1, m)))))
 
 
-def variant_keys(words: Column) -> tuple[Column, Column]:
+def framed(words: Column) -> Column:
+    """The words between two nulls, which stand for the ends of the line."""
+    edge = F.array(F.lit(None).cast("string"))
+    return F.concat(edge, words, edge)
+
+
+def variant_keys(line: Column) -> tuple[Column, Column]:
     """The key of the whole line, and (key, dropped) for it and for the line without word ``dropped``.
 
-    The second column reads the first under the name ``whole``. A sequence's key combines the hashes of its neighbouring pairs, so leaving
+    ``line`` is a framed line. The second column reads the first under the name ``whole``. A sequence's key combines the hashes of its neighbouring pairs, so leaving
     out a word changes three pairs and no variant is hashed anew.
     """
-    edge = F.array(F.lit(None).cast("string"))
-    framed = F.concat(edge, words, edge)
     pair = lambda a, b: F.xxhash64(F.coalesce(a, F.lit("\n")), F.coalesce(b, F.lit("\n")))
-    at = lambda i: F.get(framed, i)
-    whole = F.aggregate(F.sequence(F.lit(0), F.size(words)), F.lit(0).cast("long"),
+    at = lambda i: F.get(line, i)
+    whole = F.aggregate(F.sequence(F.lit(0), F.size(line) - 2), F.lit(0).cast("long"),
                         lambda total, i: total.bitwiseXOR(pair(at(i), at(i + 1))))
-    variants = F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.struct(
+    variants = F.transform(F.sequence(F.lit(1), F.size(line) - 2), lambda i: F.struct(
         reduce(Column.bitwiseXOR, [pair(at(i - 1), at(i)), pair(at(i), at(i + 1)), pair(at(i - 1), at(i + 1))],
                F.col("whole")).alias("key"),
         i.alias("dropped")))
@@ -83,12 +87,12 @@ def earlier_near_lines(first: DataFrame, lines: DataFrame) -> DataFrame:
         .filter("low <> high").select("part")
     )
     partners = parts.join(shared, "part").select("key").distinct()
-    whole, variants = variant_keys(F.col("words"))
+    whole, variants = variant_keys(F.col("framed"))
     # Only the first occurrence of a line brings its text along.
     wanted = first.join(partners, "key").select("key", "place")
     candidates = stored(
         long.select("key", "place", "line").join(wanted, ["key", "place"]).dropDuplicates(["key"])
-        .select("key", "place", words_of(F.col("line")).alias("words")),
+        .select("key", "place", words_of(F.col("line")).alias("words")).withColumn("framed", framed(F.col("words"))),
         "line-candidates",
     )
     keyed = candidates.withColumn("whole", whole).select("place", F.explode(variants).alias("v")).select("place", "v.*")

@@ -27,9 +27,11 @@ PATTERNS = {
     "number": r"(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
              r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-]*\d)",
-    "name": rf"(?<=\b(?:{_TITLE('fm')})\.? ){_NAME}|(?<=\b(?:{_TITLE('fm')})\.? \p{{Lu}}[\p{{L}}'’-]{{1,30}} ){_NAME}",
+    "name": rf"(?=\p{{Lu}})(?:(?<=\b(?:{_TITLE('fm')})\.? ){_NAME}|(?<=\b(?:{_TITLE('fm')})\.? \p{{Lu}}[\p{{L}}'’-]{{1,30}} ){_NAME})",
 }
 ANY = "|".join(PATTERNS.values())
+#: What every text with a mention has; most texts have none of it, and it is quick to look for.
+HINT = rf"[0-9@]|(?:pass|token|secret|key).{{0,6}}[=:]|AKIA|ASIA|(?:{_TITLE('fm')})\.? \p{{Lu}}"
 
 #: Syllables that names are built from, by script; a hexadecimal digit picks one.
 SYLLABLES = {
@@ -117,7 +119,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     Smith". Other columns stay. Null and empty texts stay as they are, and rows
     that share a doc_id are treated alike.
     """
-    found = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    found = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     rows = documents.filter(found).withColumn("_text_key", F.xxhash64("text"))
     mentions = rows.select("doc_id", "_text_key", "text", F.posexplode(mentions_in(F.col("text"))).alias("at", "entity")).withColumn("kind", entity_type(F.col("entity")))
     women = F.concat(F.lit(rf"(?:{_TITLE('f')})\.? (?:{_NAME} )?\Q"), F.col("entity"), F.lit(r"\E"))

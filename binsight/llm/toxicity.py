@@ -158,8 +158,9 @@ def toxic_markers(labelled: DataFrame) -> dict[str, float]:
         return {}
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w)))
-    placed = labelled.select("toxic", words.alias("words")).select(
-        "toxic", F.pmod(F.xxhash64(longest), F.lit(64)).cast("int").alias("context"), F.explode(F.array_distinct("words")).alias("feature"))
+    # The context comes first: next to the explode it would be worked out for every word.
+    placed = labelled.select("toxic", words.alias("words")).select("toxic", "words", F.pmod(F.xxhash64(longest), F.lit(64)).cast("int").alias("context"))
+    placed = placed.select("toxic", "context", F.explode(F.array_distinct("words")).alias("feature"))
     bit = F.expr("shiftleft(1L, context)")
     contexts = stored(placed.groupBy("feature").agg(
         F.bit_or(F.when(F.col("toxic") > 0, bit).otherwise(F.lit(0).cast("long"))).alias("bad"),
