@@ -17,7 +17,8 @@ from binsight.operators import fill_reports as fr
 from binsight.operators import prediction as pr
 from binsight.operators import route_efficiency as re_
 from binsight.operators.readings import container_day_stats
-from binsight.session import job_folder
+from binsight.functions.timeparse import event_time
+from binsight.session import job_folder, path_exists
 from binsight.sources.bronze import parse_sensor_files
 from binsight.sources.sinks import read_partitioned, write_partitioned
 from binsight.sources.tables import read_table
@@ -54,14 +55,14 @@ READING_COLUMNS = [f.name for f in SILVER_READINGS_SCHEMA.fields]
 
 # -- Bronze -> Silver -------------------------------------------------------
 
-def load_sensor_silver(spark: SparkSession, batches: DataFrame, silver_path: str,
-                       dates: list[str] | None = None) -> DataFrame:
-    """Parse landed sensor files and write Silver readings by date (only the
-    dates present, or ``dates``, are replaced). Returns the written table."""
-    rows = parse_sensor_files(batches)
-    if dates:
-        rows = rows.where(F.col("date").isin(list(dates)))
-    write_partitioned(rows.select(*READING_COLUMNS), silver_path, ["date"])
+def load_sensor_silver(spark: SparkSession, batches: DataFrame, silver_path: str) -> DataFrame:
+    """Parse landed sensor files and write Silver readings by event date and
+    arrival day. ``batches`` holds whole arrival days: loading a day again
+    replaces what it brought before, and late readings join the rows that their
+    event date has already. Returns the written table."""
+    arrivals = batches.select("batch_id", F.date_format("arrived_at", "yyyy-MM-dd").alias("arrived"))
+    rows = parse_sensor_files(batches).join(arrivals, "batch_id")
+    write_partitioned(rows.select(*READING_COLUMNS, "arrived"), silver_path, ["date", "arrived"], spread_by="container_id")
     return read_partitioned(spark, silver_path, SILVER_READINGS_SCHEMA)
 
 
@@ -92,17 +93,19 @@ TREND_WINDOW_DAYS = 30
 
 def merge_trend(spark: SparkSession, route_results: DataFrame, table_path: str, run_date: str) -> DataFrame:
     """Merge the trend rows of the 30 days ending at ``run_date`` into the
-    stored table: rows of those days are replaced, rows older than the window
-    removed. Re-running a date leaves the table unchanged."""
+    stored table: rows of those days are replaced and newer days stay. The table
+    keeps the 30 days up to its newest date. Re-running a date leaves it unchanged."""
     end = F.lit(run_date).cast("date")
     d = F.col("date").try_cast("date")
     in_window = (d > F.date_sub(end, TREND_WINDOW_DAYS)) & (d <= end)
     fresh = re_.circuit_efficiency_trend(route_results.where(in_window)).select(
         *[f.name for f in TREND_SCHEMA.fields])
     merged = fresh
-    if _exists(spark, table_path):
-        old = read_partitioned(spark, table_path, TREND_SCHEMA).where(in_window)
+    if path_exists(spark, table_path):
+        old = read_partitioned(spark, table_path, TREND_SCHEMA)
         merged = fresh.unionByName(old.join(fresh.select("circuit_id", "date"), ["circuit_id", "date"], "left_anti"))
+        newest = F.greatest(end, old.select(F.max(d)).scalar())
+        merged = merged.where(d > F.date_sub(newest, TREND_WINDOW_DAYS))
     # Materialise before replacing the table it was read from; the merged
     # window is bounded (30 days x circuits).
     merged = merged.checkpoint(eager=True)
@@ -111,13 +114,6 @@ def merge_trend(spark: SparkSession, route_results: DataFrame, table_path: str,
     return read_partitioned(spark, table_path, TREND_SCHEMA)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def trend_history_merge(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Merge the trend table for ``run_date`` (default: the latest landed date)."""
     results = read_table(spark, tables_dir, "route_results")
@@ -187,6 +183,13 @@ def retention_purge(spark: SparkSession, tables_dir: str, as_of: str | None = No
 
 # -- Nightly refresh and catch-up -------------------------------------------
 
+def arrived_on(arrival: Column, dates: list[str]) -> Column:
+    """Whether a row arrived on one of ``dates``, as ranges that a Parquet scan can skip by."""
+    day = lambda d: F.lit(d).cast("date").cast("timestamp")
+    return (arrival >= day(min(dates))) & (arrival < F.date_add(F.lit(max(dates)).cast("date"), 1).cast("timestamp")) & (
+        F.date_format(arrival, "yyyy-MM-dd").isin(dates))
+
+
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_root: str, run_dates: list[str]) -> DataFrame:
     """One nightly run over a set of dates (one date normally, all missed
     dates after an outage): Bronze -> Silver for the files that arrived on
@@ -194,13 +197,16 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_root: str, run_dat
     each written partitioned by date (re-run safe). Returns the row count of
     every section written."""
     batches = read_table(spark, tables_dir, "sensor_batches")
-    arrival = F.date_format("arrived_at", "yyyy-MM-dd")
-    silver = load_sensor_silver(spark, batches.where(arrival.isin(run_dates)),
+    messages = read_table(spark, tables_dir, "sensor_messages")
+    silver = load_sensor_silver(spark, batches.where(arrived_on(F.col("arrived_at"), run_dates)),
                                 os.path.join(out_root, "silver", "sensor_readings"))
+    # Readings come up to days late: every date that the new arrivals touch is reported anew.
+    came = messages.where(arrived_on(F.col("received_at"), run_dates))
+    event_day = F.date_format(event_time(F.col("timestamp"), F.col("received_at")), "yyyy-MM-dd")
+    run_dates = sorted({*run_dates, *(r[0] for r in came.select(event_day).distinct().collect() if r[0])})
     results = read_table(spark, tables_dir, "route_results")
     load_route_silver(spark, results.where(F.col("date").isin(run_dates)),
                       os.path.join(out_root, "silver", "route_results"))
-    messages = read_table(spark, tables_dir, "sensor_messages")
     containers = read_table(spark, tables_dir, "containers")
     cds = container_day_stats(messages, containers).where(F.col("date").cast("string").isin(run_dates))
     cds = cds.checkpoint(eager=True)
@@ -267,7 +273,7 @@ def run_catchup(spark: SparkSession, tables_dir: str, out_root: str, today: str
     first landed day up to yesterday that the ledger has not seen, all
     processed in one run. Returns the ledger."""
     ledger_path = os.path.join(out_root, "ledger")
-    ledger = spark.read.parquet(ledger_path) if _exists(spark, ledger_path) else None
+    ledger = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
     if run_date is not None:
         todo = [run_date]
     else:
@@ -279,7 +285,7 @@ def run_catchup(spark: SparkSession, tables_dir: str, out_root: str, today: str
         nightly_refresh(spark, tables_dir, out_root, todo)
         done = spark.createDataFrame([(d,) for d in todo], "run_date string")
         done.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(ledger_path) if _exists(spark, ledger_path) else spark.createDataFrame(
+    return spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else spark.createDataFrame(
         [], "run_date string, processed_at timestamp")
 
 

@@ -57,6 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a folder) on whichever file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and (not folder or fs.getFileStatus(hadoop_path).isDirectory()))
+
+
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A new folder for one run of ``job`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "jobs", job, run_id or uuid.uuid4().hex)

@@ -6,8 +6,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from binsight.session import path_exists
+
+ARRIVAL_PARTITIONS = ["year", "month", "day", "hour"]
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``
@@ -18,7 +23,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if path_exists(spark, path, folder=True):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -29,3 +34,38 @@ def run_to_end(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def with_arrival_partitions(df: DataFrame, ts: str) -> DataFrame:
+    return df.select("*", F.year(ts).alias("year"), F.month(ts).alias("month"),
+                     F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"))
+
+
+def new_messages(batch: DataFrame, batch_id: int, landed_path: str) -> DataFrame:
+    """The messages of a micro-batch that no earlier batch brought, once each.
+
+    ``landed_path`` holds what earlier batches landed, by arrival hour and
+    batch. Copies of a message share their arrival time, so only the hours that
+    this batch touches are read, however late its files came. A batch that is
+    run again does not see its own first try.
+    """
+    fresh = with_arrival_partitions(batch.dropDuplicates(["message_id"]), "received_at")
+    if not path_exists(batch.sparkSession, landed_path):
+        return fresh
+    landed = batch.sparkSession.read.schema(
+        "message_id bigint, year int, month int, day int, hour int, batch bigint").parquet(landed_path)
+    hours = fresh.select(*ARRIVAL_PARTITIONS).distinct()
+    earlier = landed.where(F.col("batch") != batch_id).join(hours, ARRIVAL_PARTITIONS, "left_semi")
+    return fresh.join(earlier.select("message_id"), "message_id", "left_anti")
+
+
+def land(rows: DataFrame, batch_id: int, path: str, spread_by: str, tasks: int = 8) -> None:
+    """Write a micro-batch by arrival hour and batch; writing it again replaces it.
+
+    An hour's rows are dealt over ``tasks`` tasks, so that a batch of one hour
+    is not written by one.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(tasks))
+    (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).repartition(*ARRIVAL_PARTITIONS, part)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*ARRIVAL_PARTITIONS, "batch").parquet(path))

@@ -6,50 +6,38 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from binsight.streaming.common import run_to_end, stream_table
+from binsight.streaming.common import ARRIVAL_PARTITIONS, land, new_messages, run_to_end, stream_table, with_arrival_partitions
 
-ARRIVAL_PARTITIONS = ["year", "month", "day", "hour"]
-# Redelivered copies are identical rows (same arrival time), so a copy is
-# always at or behind the watermark of its original; one hour of message ids
-# is all the de-duplication state ever kept.
-DEDUP_WATERMARK = "1 hour"
 
-
-def with_arrival_partitions(df: DataFrame, ts: str) -> DataFrame:
-    return df.select("*", F.year(ts).alias("year"), F.month(ts).alias("month"),
-                     F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"))
+def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool, interval: str):
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def start_sensor_lake_sink(spark: SparkSession, source_dir: str, lake_path: str, checkpoint: str,
                            available_now: bool = True, interval: str = "300 seconds"):
-    """Land sensor messages once per message_id, partitioned by arrival hour."""
-    messages = stream_table(spark, source_dir, "sensor_messages")
-    once = messages.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["message_id"])
-    # Cluster each micro-batch on its arrival hour: one writer per hour folder,
-    # not one file per task and hour (no small-file storm).
-    out = with_arrival_partitions(once, "received_at").repartition(*ARRIVAL_PARTITIONS)
-    writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .partitionBy(*ARRIVAL_PARTITIONS).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start(lake_path)
+    """Land sensor messages once per message_id, partitioned by arrival hour,
+    in whatever order their files come."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land(new_messages(batch, batch_id, lake_path), batch_id, lake_path, "message_id")
+
+    return _start(stream_table(spark, source_dir, "sensor_messages"), handle, checkpoint, available_now, interval)
 
 
 def start_route_lake_sink(spark: SparkSession, source_dir: str, lake_path: str, checkpoint: str,
                           available_now: bool = True, interval: str = "900 seconds"):
     """Land route summaries exactly once each (repeats in the input stay
     repeated), partitioned by arrival hour; micro-batches every 15 minutes."""
-    results = stream_table(spark, source_dir, "route_results")
-    out = with_arrival_partitions(results, "received_at").repartition(*ARRIVAL_PARTITIONS)
-    writer = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .partitionBy(*ARRIVAL_PARTITIONS).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start(lake_path)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land(with_arrival_partitions(batch, "received_at"), batch_id, lake_path, "route_id")
+
+    return _start(stream_table(spark, source_dir, "route_results"), handle, checkpoint, available_now, interval)
 
 
 def read_lake(spark: SparkSession, lake_path: str, columns: list[str]) -> DataFrame:
-    """Committed lake content (the file sink's log lists only committed files)."""
+    """The landed rows."""
     return spark.read.parquet(lake_path).select(*columns)
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from binsight.functions import domain as dm
 from binsight.functions.timeparse import event_time, iso_instant
-from binsight.streaming.common import run_to_end, stream_table
-from binsight.streaming.lake_sinks import DEDUP_WATERMARK
+from binsight.session import path_exists
+from binsight.streaming.common import land, new_messages, run_to_end, stream_table
 
 RETENTION_DAYS = 30
 
@@ -29,7 +29,7 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def _read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not os.path.isdir(folder) or not any(n.startswith("batch=") for n in os.listdir(folder)):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)
 
@@ -108,17 +108,18 @@ def start_state_upsert(spark: SparkSession, source_dir: str, containers: DataFra
     """Stream sensor messages into the container state change log; invalid and
     unknown-container messages go to the quarantine folder."""
     messages = stream_table(spark, source_dir, "sensor_messages")
-    once = messages.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["message_id"])
-    log, quarantine = os.path.join(out_dir, "changes"), os.path.join(out_dir, "quarantine")
+    log, quarantine, seen = (os.path.join(out_dir, n) for n in ("changes", "quarantine", "seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Two sinks read the same micro-batch: keep it once instead of recomputing it.
-        batch.persist()
-        _write_batch(reading_changes(reading_events(batch, containers)), log, batch_id)
-        _write_batch(quarantine_messages(batch, containers), quarantine, batch_id)
-        batch.unpersist()
+        # Three sinks read the same new messages: keep them once instead of finding them again.
+        fresh = new_messages(batch, batch_id, seen).persist()
+        once = fresh.select(*batch.columns)
+        _write_batch(reading_changes(reading_events(once, containers)), log, batch_id)
+        _write_batch(quarantine_messages(once, containers), quarantine, batch_id)
+        land(fresh.select("message_id", "year", "month", "day", "hour"), batch_id, seen, "message_id")
+        fresh.unpersist()
 
-    writer = once.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

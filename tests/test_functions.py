@@ -1,6 +1,7 @@
 import gzip
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from binsight.functions import domain as dm
@@ -8,7 +9,7 @@ from binsight.functions.geo import utm_to_wgs84, wgs84_to_utm_py
 from binsight.functions.schedule import compact_schedule, days_from_text, shift_from_text
 from binsight.functions.timeparse import iso_instant
 from binsight.operators.common import upper_median
-from binsight.sources.bronze import parse_sensor_files, split_concatenated
+from binsight.sources.bronze import Malformed, json_objects, parse_sensor_files
 
 
 def test_iso_instant_offsets_and_junk(spark):
@@ -60,10 +61,25 @@ def test_upper_median_matches_sorted_rule(spark):
     assert got == {k: sorted(vs)[len(vs) // 2] for k, vs in data.items()}
 
 
-def test_split_concatenated_objects():
-    text = '{"a": "x}{y"}  {"b": 2}\n{"c": 3}{"d": '
-    objs, early = split_concatenated(text)
-    assert objs == ['{"a": "x}{y"}', '{"b": 2}', '{"c": 3}'] and early
+@pytest.mark.parametrize("width", [1, 2, 5, 100])
+def test_json_objects_in_pieces(width):
+    # Made up for the test: braces in strings, an escaped quote, and an object that is cut off.
+    text = '{"a": "x}{y\\\\\\""}  {"b": 2.50}\n{"c": {"e": 3}}{"d": '
+    got = []
+    with pytest.raises(Malformed):
+        for o in json_objects(text[i:i + width] for i in range(0, len(text), width)):
+            got.append(o)
+    assert got == [{"a": 'x}{y\\"'}, {"b": "2.50"}, {"c": {"e": "3"}}]
+
+
+@pytest.mark.parametrize("text, n", [("", 0), (" \n", 0), ('{"a": 1} x {"b": 2}', 1), ('{"a": 1}}{"b": 2}', 1), ('{"a": tru}{"b": 2}', 0), ("[1]", 0)])
+def test_json_objects_stop_at_the_first_malformed(text, n):
+    got = []
+    try:
+        got.extend(o for o in json_objects([text]))
+    except Malformed:
+        pass
+    assert len(got) == n
 
 
 def test_parse_sensor_files(spark):
