@@ -86,19 +86,16 @@ def _grouped(rows: DataFrame, one_task: bool) -> DataFrame:
         rest = None
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            whole = len(rest) // FAN_OUT * FAN_OUT
-            yield packed(rest.iloc[:whole])
-            rest = rest.iloc[whole:]
-        if rest is not None:
+            if whole := len(rest) // FAN_OUT * FAN_OUT:
+                yield packed(rest.iloc[:whole])
+                rest = rest.iloc[whole:]
+        if rest is not None and len(rest):
             yield packed(rest)
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         starts = np.arange(0, len(rows), FAN_OUT)
         columns = {c: rows[c].to_numpy("i8") for c in ("id", "mask", "pattern")}
-        if len(starts):
-            ones, zeros = (np.bitwise_and.reduceat(columns["mask"] & p, starts) for p in (columns["pattern"], ~columns["pattern"]))
-        else:
-            ones = zeros = np.zeros(0, "i8")
+        ones, zeros = (np.bitwise_and.reduceat(columns["mask"] & p, starts) for p in (columns["pattern"], ~columns["pattern"]))
         return pd.DataFrame({"id": columns["id"][starts], "mask": ones | zeros, "pattern": ones}
                             | {f"{c}s": [v[s : s + FAN_OUT] for s in starts] for c, v in columns.items()})
 

@@ -121,9 +121,12 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """
     found = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     rows = documents.filter(found).withColumn("_text_key", F.xxhash64("text"))
-    mentions = rows.select("doc_id", "_text_key", "text", F.posexplode(mentions_in(F.col("text"))).alias("at", "entity")).withColumn("kind", entity_type(F.col("entity")))
-    women = F.concat(F.lit(rf"(?:{_TITLE('f')})\.? (?:{_NAME} )?\Q"), F.col("entity"), F.lit(r"\E"))
-    gender = F.when(F.col("kind") == "name", F.when(F.regexp_like("text", women), "f").otherwise("m")).otherwise("")
+    # A title stands right before a name, or before the given name in front of it.
+    leads = F.transform(F.split("text", ANY, -1), lambda part: F.right(part, F.lit(12)))
+    mentions = rows.select("doc_id", "_text_key", leads.alias("leads"), mentions_in(F.col("text")).alias("found")).select(
+        "doc_id", "_text_key", "leads", F.posexplode("found").alias("at", "entity")).withColumn("kind", entity_type(F.col("entity")))
+    lead = F.when(F.get("leads", F.col("at")) == " ", F.get("leads", F.col("at") - 1)).otherwise(F.get("leads", F.col("at")))
+    gender = F.when(F.col("kind") == "name", F.when(lead.rlike(rf"\b(?:{_TITLE('f')})\.? $"), "f").otherwise("m")).otherwise("")
     mentions = stored(mentions.select("doc_id", "_text_key", "at", "entity", "kind", gender.alias("gender")).dropDuplicates(["doc_id", "_text_key", "at"]), "mentions")
     entities = mentions.select("kind", "gender", "entity").distinct()
     given = mentions.join(distinct_surrogates(entities, key), ["kind", "gender", "entity"]).groupBy(
