@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binsight.functions import domain as dm
-from binsight.functions.geo import bearing_deg, drive_seconds, road_distance_m
+from binsight.functions.geo import bearing_deg, drive_seconds, haversine_m, road_distance_m
 from binsight.functions.numeric import exact_pct, pct_change
 from binsight.functions.timeparse import iso_instant
 from binsight.operators.common import mode_per_group
@@ -308,7 +308,6 @@ def line_segments(routes: DataFrame) -> DataFrame:
     seg = pts.select("route_id", "i", F.col("p")[0].alias("lat1"), F.col("p")[1].alias("lon1"),
                      F.lead(F.col("p")[0]).over(w).alias("lat2"), F.lead(F.col("p")[1]).over(w).alias("lon2"))
     seg = seg.where(F.col("lat2").isNotNull() | F.col("lon2").isNotNull())
-    from binsight.functions.geo import haversine_m
     seg = seg.withColumn("len_m", F.coalesce(haversine_m(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")),
                                              F.lit(0.0)))
     run = Window.partitionBy("route_id").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
@@ -346,3 +345,50 @@ def point_at_distance(routes: DataFrame, distance_m: float) -> DataFrame:
     w = Window.partitionBy("route_id").orderBy("i")
     hit = hit.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     return hit.select("route_id", at.alias("distance_m"), *_interpolate(hit, at))
+
+
+def line_point_markers(routes: DataFrame, spacing_m: float = MARKER_SPACING_M) -> DataFrame:
+    """Direction markers on points of each route's drawn line, at least
+    ``spacing_m`` metres along the line from the marker before."""
+    points = F.filter(route_line(routes), lambda p: p[0].isNotNull() & p[1].isNotNull())
+    rows = routes.select("route_id", points.alias("p")).where(F.size("p") > 1)
+
+    def segment(i: Column) -> Column:
+        a, b = F.get("p", i), F.get("p", i + 1)
+        return F.struct(b[0].alias("latitude"), b[1].alias("longitude"), haversine_m(a[0], a[1], b[0], b[1]).alias("length"),
+                        bearing_deg(a[0], a[1], b[0], b[1]).alias("bearing_deg"))
+
+    rows = rows.select("route_id", F.transform(F.sequence(F.lit(0), F.size("p") - 2), segment).alias("segments"))
+    marker = "struct<latitude:double,longitude:double,bearing_deg:double,distance_m:double>"
+    start = F.struct(F.lit(0.0).alias("line"), F.lit(0.0).alias("since"), F.array().cast(f"array<{marker}>").alias("markers"))
+
+    def along(done: Column, s: Column) -> Column:
+        since, line = done["since"] + s["length"], done["line"] + s["length"]
+        here = F.struct(s["latitude"], s["longitude"], s["bearing_deg"], line).cast(marker)
+        due = since >= spacing_m
+        return F.struct(line.alias("line"), F.when(due, 0.0).otherwise(since).alias("since"),
+                        F.when(due, F.concat(done["markers"], F.array(here))).otherwise(done["markers"]).alias("markers"))
+
+    found = rows.select("route_id", F.posexplode(F.aggregate("segments", start, along, lambda done: done["markers"])).alias("n", "m"))
+    return found.select("route_id", (F.col("n") + 1).alias("marker"), "m.*")
+
+
+def circuit_operations(containers: DataFrame, trucks: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row per circuit with its containers, trucks and active routes, newest route first."""
+    def members(df: DataFrame, name: str, *columns: str | Column) -> DataFrame:
+        return df.where("circuit_id <> ''").groupBy("circuit_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias(name))
+
+    def newest_first(a: Column, b: Column) -> Column:
+        made_a, made_b = (F.coalesce(r["created_at"], F.lit("")) for r in (a, b))
+        return F.when(made_a > made_b, -1).when(made_a < made_b, 1).when(a["route_id"] < b["route_id"], -1).when(
+            a["route_id"] > b["route_id"], 1).otherwise(0)
+
+    parts = [
+        members(containers, "containers", "container_id", F.col("fill_level").cast("double").alias("fill_level"), "needs_collection"),
+        members(trucks, "trucks", "truck_id", "status"),
+        members(routes.where(F.col("status") == "active"), "routes", "route_id", "truck_id", "created_at",
+                F.coalesce(F.size("stops"), F.lit(0)).alias("stops")).withColumn("routes", F.array_sort("routes", newest_first)),
+    ]
+    out = parts[0].join(parts[1], "circuit_id", "full").join(parts[2], "circuit_id", "full")
+    return out.select("circuit_id", *[F.coalesce(c, F.array().cast(out.schema[c].dataType)).alias(c)
+                                      for c in ("containers", "trucks", "routes")])

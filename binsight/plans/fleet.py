@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from binsight.operators import fleet_state as fs
 from binsight.operators import route_views as rv
+from binsight.session import job_folder
 from binsight.sources.tables import read_table
 
 
@@ -138,3 +139,15 @@ def driver_route_notifications(spark: SparkSession, tables_dir: str, as_of: str
 
 def route_polyline_markers(spark: SparkSession, tables_dir: str, spacing_m: float = 250.0) -> DataFrame:
     return rv.route_polyline_markers(_routes(spark, tables_dir), spacing_m)
+
+
+def line_point_markers(spark: SparkSession, tables_dir: str, spacing_m: float = 250.0) -> DataFrame:
+    return rv.line_point_markers(_routes(spark, tables_dir), spacing_m)
+
+
+def circuit_operations_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each circuit's containers, trucks and active routes, written as one JSON document per line."""
+    out = rv.circuit_operations(_containers(spark, tables_dir), read_table(spark, tables_dir, "trucks"), _routes(spark, tables_dir))
+    path = job_folder(spark, "circuit_operations")
+    out.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(out.schema).json(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from binsight.operators import route_efficiency as re_
 from binsight.operators.readings import container_day_stats
 from binsight.functions.timeparse import event_time
 from binsight.session import job_folder, path_exists
-from binsight.sources.bronze import parse_sensor_files
+from binsight.sources.bronze import FIELDS, landed_objects, one_per_line, parse_sensor_files, typed_readings
 from binsight.sources.sinks import read_partitioned, write_partitioned
 from binsight.sources.tables import read_table
 
@@ -86,6 +86,64 @@ def route_results_to_silver(spark: SparkSession, tables_dir: str, run_date: str
         *[c for c in ROUTE_COLUMNS if c != "date"][:3], "date", *[c for c in ROUTE_COLUMNS if c != "date"][3:])
 
 
+# -- Landing files of both streams -> Silver ----------------------------------
+
+def landed_route_results(files: DataFrame) -> DataFrame:
+    """Route summaries in landed files of one JSON object per line, each once
+    however often it landed, with the first day it ``arrived``."""
+    found = landed_objects(_stream(files, "route-results/"), ["arrived"], ROUTE_COLUMNS, one_per_line)
+    return first_landing(found.where("circuit_id is not null and date is not null").select(
+        "arrived", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SILVER_ROUTES_SCHEMA]))
+
+
+def first_landing(routes: DataFrame) -> DataFrame:
+    return routes.groupBy(*ROUTE_COLUMNS).agg(F.min("arrived").alias("arrived"))
+
+
+def _stream(files: DataFrame, prefix: str) -> DataFrame:
+    return files.where(F.col("path").startswith(prefix)).withColumn("arrived", F.date_format("arrived_at", "yyyy-MM-dd"))
+
+
+def landed_route_results_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed route summaries into the Silver route table by their own date."""
+    out = os.path.join(job_folder(spark, "landed_routes"), "route_results")
+    rows = landed_route_results(read_table(spark, tables_dir, "lake_files"))
+    write_partitioned(rows.select(*ROUTE_COLUMNS), out, ["date"], spread_by="route_id")
+    return spark.read.schema(SILVER_ROUTES_SCHEMA).parquet(out).select(*ROUTE_COLUMNS[:3], "date", *ROUTE_COLUMNS[3:-1])
+
+
+def load_landed_files(spark: SparkSession, files: DataFrame, silver_root: str) -> None:
+    """Add whole arrival days of landing files to the Silver readings and routes.
+
+    Rows are stored by their own date and arrival day, so late rows join their
+    date, loading a day again replaces only what it brought, and days can be
+    loaded one by one or together, in any order."""
+    objects = landed_objects(_stream(files, "sensor-readings/"), ["file_id", "arrived"], FIELDS)
+    write_partitioned(typed_readings(objects, ["file_id", "arrived"], F.col("arrived")),
+                      os.path.join(silver_root, "sensor"), ["date", "arrived"], spread_by="container_id")
+    # A record that lands on several days is stored for each of them and counts for the first.
+    write_partitioned(landed_route_results(files), os.path.join(silver_root, "route"), ["date", "arrived"], spread_by="route_id")
+
+
+def landed_counts(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Rows that each arrival day added to each date, and what the date held after it."""
+    sensor = spark.read.schema("date string, arrived string").parquet(os.path.join(silver_root, "sensor"))
+    schema = T.StructType([*SILVER_ROUTES_SCHEMA, T.StructField("arrived", T.StringType())])
+    route = spark.read.schema(schema).parquet(os.path.join(silver_root, "route"))
+    rows = sensor.select(F.lit("sensor").alias("stream"), "arrived", "date").unionByName(
+        first_landing(route).select(F.lit("route").alias("stream"), "arrived", "date"))
+    added = rows.groupBy("stream", F.col("arrived").cast("date").alias("run_date"), "date").agg(F.count(F.lit(1)).alias("new_rows"))
+    so_far = Window.partitionBy("stream", "date").orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.withColumn("day_rows", F.sum("new_rows").over(so_far))
+
+
+def lake_catchup_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landing files and report what each arrival day added to every date."""
+    out = job_folder(spark, "landed_files")
+    load_landed_files(spark, read_table(spark, tables_dir, "lake_files"), out)
+    return landed_counts(spark, out)
+
+
 # -- Rolling trend table ----------------------------------------------------
 
 TREND_WINDOW_DAYS = 30
@@ -213,13 +271,18 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_root: str, run_dat
     circuits = fr.circuit_day_stats(cds)
     eff = re_.latest_run_route_efficiency(results.where(F.col("date").isin(run_dates)))
     fits = pr.logit_fit(messages, containers).where(F.col("date").cast("string").isin(run_dates))
+    hourly = fr.hourly_fill_pattern(messages).where(F.col("date").cast("string").isin(run_dates))
+    grouped, ranked = re_.efficiency_by_zone_and_shift(eff, containers), re_.top_and_bottom_circuits(eff)
     sections = {
         "by_container": cds, "by_circuit": circuits, "by_zone": fr.zone_day_stats(cds),
-        "by_shift": fr.shift_day_stats(cds), "summary": fr.day_summary(cds),
+        "by_shift": fr.shift_day_stats(cds), "summary": fr.day_summary(cds), "hourly_pattern": hourly,
         "hotspots": fr.fill_hotspots(circuits), "battery_alerts": fr.battery_alerts(cds),
-        "temperature_alerts": fr.temperature_alerts(cds), "heatmap": fr.heatmap_points(cds),
+        "temperature_alerts": fr.temperature_alerts(cds), "heatmap_data": fr.heatmap_points(cds),
         "predictions": pr.collection_urgency(fits),
-        "route_efficiency": eff, "efficiency_summary": re_.efficiency_summary(eff),
+        "route_by_circuit": eff, "route_summary": re_.efficiency_summary(eff),
+        "route_by_zone": grouped.where("grouping = 'zone'"), "route_by_shift": grouped.where("grouping = 'shift'"),
+        "top_improving": ranked.where("list = 'top'"), "needs_attention": ranked.where("list = 'attention'"),
+        "route_trends": re_.circuit_efficiency_trend(results.where(F.col("date").isin(run_dates))),
     }
     counts = []
     for name, df in sections.items():
@@ -239,6 +302,24 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_root: str, run_dat
         "section", "date", F.col("count").alias("rows"))
 
 
+def nightly_section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the nightly refresh for all dates and count the rows of every report
+    section under each date, also sections that have none."""
+    arrived = read_table(spark, tables_dir, "sensor_messages").select(F.date_format("received_at", "yyyy-MM-dd").alias("date"))
+    planned = read_table(spark, tables_dir, "route_results").select("date")
+    dates = [r[0] for r in arrived.union(planned).where("date is not null").distinct().collect()]
+    found = nightly_refresh(spark, tables_dir, job_folder(spark, "all_nights"), dates).where(
+        ~F.col("section").isin("by_container", "silver_readings"))
+    found = found.checkpoint()
+    every = found.select("date").distinct().select("date", F.explode(F.array(*[F.lit(s) for s in REPORT_SECTIONS])).alias("section"))
+    return every.join(found, ["date", "section"], "left").select("date", "section", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+REPORT_SECTIONS = ("summary", "by_circuit", "by_zone", "by_shift", "hourly_pattern", "hotspots", "heatmap_data",
+                   "battery_alerts", "temperature_alerts", "predictions", "route_summary", "route_by_circuit",
+                   "route_by_zone", "route_by_shift", "top_improving", "needs_attention", "route_trends")
+
+
 def latest_outputs(spark: SparkSession, out_root: str, section: str) -> DataFrame:
     """The 'latest' view of a dated Gold section: its newest date partition."""
     df = spark.read.parquet(os.path.join(out_root, "gold", section))
