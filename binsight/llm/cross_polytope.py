@@ -3,14 +3,15 @@
 A unit vector is turned by a pseudo-random rotation (three rounds of random
 signs and a fast Hadamard transform) and hashed to the nearest signed axis.
 Each table has rotations of its own. A query also looks under the next nearest
-axes, and everything found under them is compared exactly.
+axes, and everything found under them is compared exactly. Where that is too
+little, it goes on to further axes until it has met enough vectors.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,8 +66,18 @@ def axis_keys(x: np.ndarray, table: int, hashes: int, probes: int) -> np.ndarray
     return keys
 
 
-def hashed(vectors: DataFrame, name: str, tables: int, hashes: int, probes: int) -> DataFrame:
-    """(table_no, key, name, vector): each vector under its ``probes`` nearest keys of every table."""
+def filled_keys(x: np.ndarray, table: int, filled: np.ndarray, least: int) -> np.ndarray:
+    """Each row's nearest keys of one hash, as many as hold ``least`` vectors together; -1 for the others.
+
+    ``filled`` has the number of vectors under each key of each table.
+    """
+    keys = axis_keys(x, table, 1, filled.shape[1])
+    held = filled[table][keys]
+    return np.where((held > 0) & (held.cumsum(1) - held < least), keys, -1)
+
+
+def hashed(vectors: DataFrame, name: str, tables: int, keys_of: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
+    """(table_no, key, name, vector): each vector under the keys that ``keys_of`` gives it in every table."""
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,9 +85,9 @@ def hashed(vectors: DataFrame, name: str, tables: int, hashes: int, probes: int)
                 x = np.stack(batch["vector"]).astype(np.float64)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 for table in range(tables):
-                    keys = axis_keys(x, table, hashes, probes)
-                    rows = np.repeat(np.arange(len(x)), keys.shape[1])
-                    yield pd.DataFrame({"table_no": table, "key": keys.ravel(), name: batch[name].to_numpy()[rows], "vector": batch["vector"].to_numpy()[rows]})
+                    keys = keys_of(x, table)
+                    rows, at = np.nonzero(keys >= 0)
+                    yield pd.DataFrame({"table_no": table, "key": keys[rows, at], name: batch[name].to_numpy()[rows], "vector": batch["vector"].to_numpy()[rows]})
 
     return vectors.mapInPandas(keyed, f"table_no int, key long, {name} long, vector array<double>")
 
@@ -88,6 +99,32 @@ def spread(rows: DataFrame, sizes: DataFrame, own: str, own_parts: str, other: s
         f"{own}_part": part, f"{other}_part": F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1))}).drop(own_parts, other_parts)
 
 
+def compared_by_key(base: DataFrame, probed: DataFrame, k: int) -> DataFrame:
+    """(query, vec, score) for the k best vectors of ``base`` that each query of ``probed`` shares a key with."""
+    parts = lambda n, most: F.ceil(F.col(n) / most).cast("int")
+    counts = base.groupBy("table_no", "key").agg(F.count("*").alias("v")).join(
+        probed.groupBy("table_no", "key").agg(F.count("*").alias("q")), ["table_no", "key"])
+    sizes = stored(counts.select("table_no", "key", parts("v", GROUP_VECTORS).alias("vec_parts"), parts("q", GROUP_QUERIES).alias("query_parts")), "polytope-keys")
+    group = ["table_no", "key", "vec_part", "query_part"]
+
+    def compared(vectors: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if not len(vectors) or not len(asking):
+            return pd.DataFrame({"query": [], "vec": [], "score": []})
+        return best_cosines(asking["query"].to_numpy(), np.stack(asking["vector"]), vectors["vec"].to_numpy(), np.stack(vectors["vector"]), k)
+
+    found = spread(base, sizes, "vec", "vec_parts", "query", "query_parts").groupBy(*group).cogroup(
+        spread(probed, sizes, "query", "query_parts", "vec", "vec_parts").groupBy(*group)
+    ).applyInPandas(compared, "query long, vec long, score double")
+    return stored(best_found(found, k), "polytope-found")
+
+
+def best_found(found: DataFrame, k: int) -> DataFrame:
+    """The k best vectors of each query, each once."""
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
+    found = found.groupBy("query", "vec").agg(F.max("score").alias("score"))
+    return found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k).drop("place")
+
+
 def cosine_neighbours(embeddings: DataFrame, k: int = 5, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """The k nearest rows found for every query of ``embeddings`` (vec_id, embedding).
 
@@ -95,11 +132,13 @@ def cosine_neighbours(embeddings: DataFrame, k: int = 5, tables: int = TABLES, p
     the query's own can be found. Returns query_id, rank, vec_id and score, the
     cosine in double precision; ties go to the smaller vec_id. Vectors that are
     null or zero, or hold a null or an infinite component, take no part. Copies
-    of a vector are found together. All vectors have the same length.
+    of a vector are found together. All vectors have the same length. A query
+    gets fewer than k rows only if there are no more.
 
     Keys join more hashes as the table grows, so that the vectors under a key
     stay as many; each further hash takes three times the tables and eight
-    times the probes to find as much.
+    times the probes to find as much. Queries that meet too few vectors so look
+    under keys of one hash, which are few enough to count the vectors of each.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = embeddings.select("vec_id", vector.alias("vector")).filter(
@@ -108,30 +147,25 @@ def cosine_neighbours(embeddings: DataFrame, k: int = 5, tables: int = TABLES, p
     total, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     axes = 2 << max(0, (width or 1) - 1).bit_length()
     hashes = max(1, math.ceil(math.log(max(1, total) / KEY_VECTORS, axes)))
-    tables, probes = tables * 3 ** (hashes - 1), probes * 8 ** (hashes - 1)
+    more_tables, more_probes = tables * 3 ** (hashes - 1), probes * 8 ** (hashes - 1)
 
     queries = rows.filter(F.col("vec_id") % QUERY_EVERY == 0).select(F.col("vec_id").alias("query_id"), "vector")
     queries = stored(queries.join(distinct, "vector").select("query_id", F.col("vec").alias("query"), "vector"), "polytope-queries")
     asked = queries.select("query", "vector").dropDuplicates(["query"])
-    base = hashed(distinct, "vec", tables, hashes, 1)
-    probed = hashed(asked, "query", tables, hashes, probes)
-
-    parts = lambda n, most: F.ceil(F.col(n) / most).cast("int")
-    counts = hashed(distinct, "vec", tables, hashes, 1).groupBy("table_no", "key").agg(F.count("*").alias("v")).join(
-        hashed(asked, "query", tables, hashes, probes).groupBy("table_no", "key").agg(F.count("*").alias("q")), ["table_no", "key"])
-    sizes = stored(counts.select("table_no", "key", parts("v", GROUP_VECTORS).alias("vec_parts"), parts("q", GROUP_QUERIES).alias("query_parts")), "polytope-keys")
-    group = ["table_no", "key", "vec_part", "query_part"]
-
-    def compared(vectors: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if not len(vectors) or not len(asking):
-            return pd.DataFrame({"query": [], "vec": [], "score": []})
-        return best_cosines(asking["query"].to_numpy(), np.stack(asking["vector"]), vectors["vec"].to_numpy(), np.stack(vectors["vector"]), k + 1)
-
-    found = spread(base, sizes, "vec", "vec_parts", "query", "query_parts").groupBy(*group).cogroup(
-        spread(probed, sizes, "query", "query_parts", "vec", "vec_parts").groupBy(*group)
-    ).applyInPandas(compared, "query long, vec long, score double").groupBy("query", "vec").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
-    found = found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1).drop("place")
+    keep = k + 1  # a query meets itself
+    found = compared_by_key(
+        hashed(distinct, "vec", more_tables, lambda x, table: axis_keys(x, table, hashes, 1)),
+        hashed(asked, "query", more_tables, lambda x, table: axis_keys(x, table, hashes, more_probes)), keep)
+
+    enough = found.groupBy("query").count().filter(F.col("count") >= keep)
+    short = stored(asked.join(enough, "query", "left_anti"), "polytope-short")
+    if not short.isEmpty():
+        base = hashed(distinct, "vec", tables, lambda x, table: axis_keys(x, table, 1, 1))
+        filled = np.zeros((tables, axes), np.int64)
+        for table, key, n in base.groupBy("table_no", "key").count().collect():
+            filled[table, key] = n
+        further = compared_by_key(base, hashed(short, "query", tables, lambda x, table: filled_keys(x, table, filled, keep)), keep)
+        found = best_found(found.union(further), keep)
     return nearest_ids(found, copies, queries.select("query_id", "query"), k)
 
 

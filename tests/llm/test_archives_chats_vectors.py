@@ -74,3 +74,14 @@ def test_nearest_vectors_are_mostly_found(spark):
         found += len(best & set(got.vec_id[got.query_id == at]))
     assert found >= 0.9 * 60 and set(got.query_id) == set(range(0, 600, 50))
     assert cross_polytope.cosine_neighbours(table.limit(0)).count() == 0
+
+
+def test_every_query_gets_all_its_rows(spark):
+    rng = np.random.default_rng(8)
+    small = rng.normal(size=(4, 64))
+    # One dense cluster and a few vectors far from it.
+    dense = np.concatenate([rng.normal(size=(1, 64)) + 0.01 * rng.normal(size=(400, 64)), rng.normal(size=(8, 64))])
+    for plain, ids, rows in ((small, [0, 1, 2, 50], 3), (dense, [*range(1, 401), *range(450, 850, 50)], 5)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, plain)], "vec_id long, embedding array<double>")
+        got = cross_polytope.cosine_neighbours(table).toPandas()
+        assert got.groupby("query_id").size().to_dict() == {i: rows for i in ids if i % 50 == 0}
