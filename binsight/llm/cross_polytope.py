@@ -28,6 +28,10 @@ PROBES = 5
 KEY_VECTORS = 4096
 #: Vectors and queries of one key that are compared in one group.
 GROUP_VECTORS, GROUP_QUERIES = 8192, 2048
+#: Queries, and pairs of vectors, that are worked out at once.
+QUERIES, PAIRS = 128, 16384
+#: Decimals of a cosine that do not depend on rounding.
+DIGITS = 12
 SEED = 7
 
 
@@ -130,7 +134,7 @@ def cosine_neighbours(embeddings: DataFrame, k: int = 5, tables: int = TABLES, p
 
     Queries are the rows whose vec_id is a multiple of QUERY_EVERY; every row but
     the query's own can be found. Returns query_id, rank, vec_id and score, the
-    cosine in double precision; ties go to the smaller vec_id. Vectors that are
+    cosine to DIGITS decimals; ties go to the smaller vec_id. Vectors that are
     null or zero, or hold a null or an infinite component, take no part. Copies
     of a vector are found together. All vectors have the same length. A query
     gets fewer than k rows only if there are no more.
@@ -170,15 +174,26 @@ def cosine_neighbours(embeddings: DataFrame, k: int = 5, tables: int = TABLES, p
 
 
 def best_cosines(query: np.ndarray, asked: np.ndarray, vec: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best cosines of each query, each computed the same way wherever the pair is met."""
+    """The k best cosines of each query, each computed the same way wherever the pair is met; ties go to the smaller vec.
+
+    Cosines are rounded, so that vectors of one direction tie whatever their lengths.
+    """
     lengths = lambda x: np.sqrt((x * x).sum(1))
-    scores = (asked / lengths(asked)[:, None]) @ (vectors / lengths(vectors)[:, None]).T
-    # A few more than k: the product's last digits depend on the group.
-    most = min(k + 4, len(vec))
-    near = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-    i, j = np.repeat(np.arange(len(query)), most), near.ravel()
-    exact = (asked[i] * vectors[j]).sum(1) / (lengths(asked)[i] * lengths(vectors)[j])
-    return pd.DataFrame({"query": query[i], "vec": vec[j], "score": exact})
+    long, far = lengths(asked), lengths(vectors)
+    units, best, most = (vectors / far[:, None]).T, [], min(k, len(vec))
+    for start in range(0, len(query), QUERIES):
+        scores = (asked[start : start + QUERIES] / long[start : start + QUERIES, None]) @ units
+        last = np.partition(scores, len(vec) - most, axis=1)[:, len(vec) - most, None]
+        # The product's last digits depend on the group.
+        i, j = np.nonzero(scores >= last - 2 * 10.0**-DIGITS)
+        i += start
+        exact = np.concatenate([(asked[i[at : at + PAIRS]] * vectors[j[at : at + PAIRS]]).sum(1) for at in range(0, len(i), PAIRS)])
+        exact = np.round(exact / (long[i] * far[j]), DIGITS)
+        order = np.lexsort((vec[j], -exact, i))
+        i, j, exact = i[order], j[order], exact[order]
+        kept = np.arange(len(i)) - np.searchsorted(i, i) < k
+        best.append(pd.DataFrame({"query": query[i[kept]], "vec": vec[j[kept]], "score": exact[kept]}))
+    return pd.concat(best)
 
 
 ship_by_value(sys.modules[__name__])

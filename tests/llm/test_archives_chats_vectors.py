@@ -85,3 +85,12 @@ def test_every_query_gets_all_its_rows(spark):
         table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, plain)], "vec_id long, embedding array<double>")
         got = cross_polytope.cosine_neighbours(table).toPandas()
         assert got.groupby("query_id").size().to_dict() == {i: rows for i in ids if i % 50 == 0}
+
+
+def test_vectors_of_one_direction_tie():
+    rng = np.random.default_rng(9)
+    line = rng.normal(size=16)
+    vectors = np.concatenate([line * rng.uniform(0.1, 9, (300, 1)), rng.normal(size=(50, 16))])
+    vec = rng.permutation(350)
+    got = cross_polytope.best_cosines(np.array([7]), line[None] * 3, vec, vectors, 6)
+    assert got.vec.tolist() == sorted(vec[:300])[:6] and (got.score == 1).all()
