@@ -136,8 +136,8 @@ def plain_reading(token: str, model: np.ndarray) -> str:
 
 
 def _markers(contexts: DataFrame, toxic_share: float) -> dict[str, float]:
-    """The rows of ``contexts`` (feature, bad, good: bit sets) that mark toxic documents."""
-    counts = contexts.select("feature", F.bit_count("bad").alias("bad"), F.bit_count("good").alias("good")).filter("bad > 0")
+    """The features of ``contexts`` (feature, context, bad, good; each pair once) that mark toxic documents."""
+    counts = stored(contexts.groupBy("feature").agg(F.count_if("bad").alias("bad"), F.count_if("good").alias("good")).filter("bad > 0"), "toxic-counts")
     needed = math.log(max(1, counts.count()) / MAX_CHANCE) / -math.log(toxic_share)
     found = counts.filter((F.col("bad") >= needed) & (F.col("bad") >= MIN_PRECISION * (F.col("bad") + F.col("good"))))
     return {m["feature"]: (m["bad"] + 0.5) / (m["bad"] + m["good"] + 1) for m in found.collect()}
@@ -146,7 +146,7 @@ def _markers(contexts: DataFrame, toxic_share: float) -> dict[str, float]:
 def toxic_markers(labelled: DataFrame) -> dict[str, float]:
     """Markers learned from ``labelled`` (text, toxic), each with the share of its contexts that are toxic.
 
-    A document's context is its longest word, hashed to one of 64 bits.
+    A document's context is its longest word, as a hash.
     Copies mostly share it, so counting contexts instead of documents keeps out
     words that only stand in many copies of one toxic text. A marker has too
     many toxic contexts to be a chance find.
@@ -159,17 +159,14 @@ def toxic_markers(labelled: DataFrame) -> dict[str, float]:
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w)))
     # The context comes first: next to the explode it would be worked out for every word.
-    placed = labelled.select("toxic", words.alias("words")).select("toxic", "words", F.pmod(F.xxhash64(longest), F.lit(64)).cast("int").alias("context"))
+    placed = labelled.select("toxic", words.alias("words")).select("toxic", "words", F.xxhash64(longest).alias("context"))
     placed = placed.select("toxic", "context", F.explode(F.array_distinct("words")).alias("feature"))
-    bit = F.expr("shiftleft(1L, context)")
-    contexts = stored(placed.groupBy("feature").agg(
-        F.bit_or(F.when(F.col("toxic") > 0, bit).otherwise(F.lit(0).cast("long"))).alias("bad"),
-        F.bit_or(F.when(F.col("toxic") > 0, F.lit(0).cast("long")).otherwise(bit)).alias("good")), "toxic-contexts")
+    seen = [F.max("bad").alias("bad"), F.max("good").alias("good")]
+    contexts = stored(placed.withColumns({"bad": F.col("toxic") > 0, "good": F.col("toxic") <= 0}).groupBy("feature", "context").agg(*seen), "toxic-contexts")
     whole = _markers(contexts, toxic_share)
     starts = F.explode(F.array(*[F.when(F.length("feature") > n, F.concat(F.substring("feature", 1, n), F.lit("*"))) for n in BEGINNINGS]))
     others = contexts.filter(~F.col("feature").isin(list(whole))) if whole else contexts
-    begun = others.select(starts.alias("start"), "bad", "good").filter("start is not null").groupBy(F.col("start").alias("feature")).agg(
-        F.bit_or("bad").alias("bad"), F.bit_or("good").alias("good"))
+    begun = others.select(starts.alias("start"), "context", "bad", "good").filter("start is not null").groupBy(F.col("start").alias("feature"), "context").agg(*seen)
     return whole | _markers(begun, toxic_share)
 
 

@@ -132,3 +132,11 @@ def test_disguised_toxic_words_are_found(spark):
     docs = documents(spark, asked + clean + toxic).filter("doc_id is not null")
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, known).collect()}
     assert [scores[i] >= 0.5 for i in range(5)] == [True, True, True, False, False]
+
+
+def test_markers_stay_as_the_labelled_documents_grow(spark):
+    # Made-up texts: "blockhead" stands for a word that is in 950 toxic and 50 clean documents.
+    letters = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:05d}")
+    rows = [(f"oak elm longestword{letters(i)} {'blockhead' if i < 950 or i % 40 == 0 and i < 3000 else 'fir'}", int(i < 950)) for i in range(4000)]
+    markers = toxicity.toxic_markers(spark.createDataFrame(rows, "text string, toxic int"))
+    assert markers["blockhead"] > 0.9 and not {"oak", "elm", "fir"} & set(markers)
