@@ -51,8 +51,6 @@ MAX_CHANCE = 0.01
 #: Four or more single letters in a row.
 SPACED = re.compile(r"(?<!\S)\w(?:[ \t]{1,2}\w){3,}(?!\S)")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
-#: Characters read at once; no disguised word is longer.
-READ = 40
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -104,7 +102,8 @@ def character_model(documents: DataFrame) -> np.ndarray:
 def restored(stretch: str, model: np.ndarray) -> str:
     """The likeliest plain reading of a disguised stretch (Viterbi over its character lattice)."""
     keep = SYMBOLS ** (ORDER - 2)
-    best: dict[int, tuple[float, str]] = {0: (0.0, "")}
+    # A path is its last reading and the path before it, so long stretches copy no text.
+    best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     for run in re.finditer(r"(.)\1*", stretch, re.DOTALL):
         c, n = run[1], len(run[0])
         if c.isalpha():
@@ -112,8 +111,8 @@ def restored(stretch: str, model: np.ndarray) -> str:
         else:
             readings = [(letter * k, SIGN_COST * k) for letter in SIGNS.get(c, "") for k in {1, min(n, 2)}]
             readings += [(" ", 0.0), ("", GAP_COST if c in GAPS else DROP_COST)]
-        after: dict[int, tuple[float, str]] = {}
-        for state, (cost, text) in best.items():
+        after: dict[int, tuple[float, tuple | None]] = {}
+        for state, (cost, path) in best.items():
             for reading, extra in readings:
                 at, total = state, cost + extra
                 for letter in reading:
@@ -122,9 +121,13 @@ def restored(stretch: str, model: np.ndarray) -> str:
                     total += float(model[at, symbol])
                     at = at % keep * SYMBOLS + symbol
                 if at not in after or total < after[at][0]:
-                    after[at] = (total, text + reading)
+                    after[at] = (total, (path, reading))
         best = after
-    return min((cost + float(model[at, 0]), text) for at, (cost, text) in best.items())[1]
+    path, readings = min(((cost + float(model[at, 0]), path) for at, (cost, path) in best.items()), key=lambda end: end[0])[1], []
+    while path:
+        path, reading = path
+        readings.append(reading)
+    return "".join(reversed(readings))
 
 
 def plain_reading(token: str, model: np.ndarray) -> str:
@@ -132,7 +135,7 @@ def plain_reading(token: str, model: np.ndarray) -> str:
     word = token.lstrip("([{\"'¿¡«").rstrip(")]}\"'.,;:?!»")
     if word.isalpha() and not REPEATED.search(word) or not WORDS.search(token):
         return token
-    return "".join(restored(word[at : at + READ], model) for at in range(0, len(word), READ))
+    return restored(word, model)
 
 
 def _markers(contexts: DataFrame, toxic_share: float) -> dict[str, float]:

@@ -140,3 +140,13 @@ def test_markers_stay_as_the_labelled_documents_grow(spark):
     rows = [(f"oak elm longestword{letters(i)} {'blockhead' if i < 950 or i % 40 == 0 and i < 3000 else 'fir'}", int(i < 950)) for i in range(4000)]
     markers = toxicity.toxic_markers(spark.createDataFrame(rows, "text string, toxic int"))
     assert markers["blockhead"] > 0.9 and not {"oak", "elm", "fir"} & set(markers)
+
+
+def test_long_disguised_stretches_are_read_as_one(spark):
+    # Made-up texts: "blockhead" stands for a toxic word.
+    model = toxicity.character_model(documents(spark, [sentence(s, 40).replace(" ", " blockhead ", 9) for s in range(300)]))
+    assert toxicity.plain_reading("bl" + "o" * 83 + "ckhead", model) == "blockhead"
+    for before in range(1, 12):
+        text = " ".join(sentence(before, before) + " blockhead " + sentence(99, 9)).replace("   ", "  ")
+        assert "blockhead" in toxicity.plain_reading(text, model).split(), before
+    assert len(toxicity.plain_reading("a1b-" * 50_000, model)) > 50_000
