@@ -18,10 +18,13 @@ TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme",
 _TITLE = lambda genders: "|".join(t for g in genders for t in TITLES[g])
 _NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
 
+#: What stands before a password or key; quotes can close the keyword and open the value.
+_KEYWORD = r"(?i:password|passwd|token|secret|api_key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+
 #: What is personal, by type. The first type that fits a mention counts.
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"']{8,200}|\b(?:AKIA|ASIA)[0-9A-Z]{12,20}\b",
+    "secret": rf"(?<={_KEYWORD})[^\s\"']+|\b(?:AKIA|ASIA)[0-9A-Z]{{12,20}}\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "number": r"(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -31,7 +34,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: What every text with a mention has; most texts have none of it, and it is quick to look for.
-HINT = rf"[0-9@]|(?:pass|token|secret|key).{{0,6}}[=:]|AKIA|ASIA|(?:{_TITLE('fm')})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|(?is:passw|token|secret|api_key).{{0,8}}[=:]|AKIA|ASIA|(?:{_TITLE('fm')})\.? \p{{Lu}}"
 
 #: Syllables that names are built from, by script; a hexadecimal digit picks one.
 SYLLABLES = {
@@ -42,9 +45,9 @@ SYLLABLES = {
 ENDINGS = {"latin": ("na", "n"), "cyrillic": ("на", "н"), "greek": ("να", "ν")}
 
 
-def entity_type(mention: Column) -> Column:
-    """The type of a mention; names are told by having nothing but letters."""
-    kind = F.when(mention.rlike(r"^[\p{L}'’-]+$") & ~mention.rlike("^(?:AKIA|ASIA)"), "name")
+def entity_type(mention: Column, lead: Column) -> Column:
+    """The type of a mention after the text ``lead``; names are told by having nothing but letters."""
+    kind = F.when(lead.rlike(f"{_KEYWORD}$"), "secret").when(mention.rlike(r"^[\p{L}'’-]+$") & ~mention.rlike("^(?:AKIA|ASIA)"), "name")
     for name in ("email", "ip", "iban", "number", "phone"):
         kind = kind.when(mention.rlike(f"^(?:{PATTERNS[name]})$"), name)
     return kind.otherwise("secret")
@@ -55,7 +58,7 @@ def mentions_in(text: Column) -> Column:
 
 
 def _digits(entity: Column, key: str, turn: int) -> Column:
-    """Hexadecimal digits that depend on the key, the entity and the turn, as many as the longest entity needs."""
+    """Hexadecimal digits that depend on the key, the entity and the turn; longer entities use them again."""
     return F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), F.lit(f"{turn}.{part}"), entity), 256) for part in range(4)])
 
 
@@ -83,7 +86,8 @@ def surrogate(kind: Column, gender: Column, entity: Column, key: str, turn: int)
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)|^[A-Z]{2}(?=\d\d)", 0)
     return (F.when(kind == "name", name).when(kind == "email", email).when(kind == "ip", octets)
             .when(kind.isin("phone", "iban"), F.concat(country, form(F.expr("substring(entity, length(regexp_extract(entity, '^\\\\+\\\\d{1,3}(?=\\\\D)|^[A-Z]{2}(?=\\\\d\\\\d)', 0)) + 1)"))))
-            .otherwise(form(entity)))
+            # Short secrets have few forms, so each turn adds a character.
+            .when(kind == "secret", F.concat(form(entity), F.substring(digits, 1, turn))).otherwise(form(entity)))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -122,10 +126,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     found = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     rows = documents.filter(found).withColumn("_text_key", F.xxhash64("text"))
     # A title stands right before a name, or before the given name in front of it.
-    leads = F.transform(F.split("text", ANY, -1), lambda part: F.right(part, F.lit(12)))
+    leads = F.transform(F.split("text", ANY, -1), lambda part: F.right(part, F.lit(20)))
     mentions = rows.select("doc_id", "_text_key", leads.alias("leads"), mentions_in(F.col("text")).alias("found")).select(
-        "doc_id", "_text_key", "leads", F.posexplode("found").alias("at", "entity")).withColumn("kind", entity_type(F.col("entity")))
+        "doc_id", "_text_key", "leads", F.posexplode("found").alias("at", "entity"))
     lead = F.when(F.get("leads", F.col("at")) == " ", F.get("leads", F.col("at") - 1)).otherwise(F.get("leads", F.col("at")))
+    mentions = mentions.withColumn("kind", entity_type(F.col("entity"), lead))
     gender = F.when(F.col("kind") == "name", F.when(lead.rlike(rf"\b(?:{_TITLE('f')})\.? $"), "f").otherwise("m")).otherwise("")
     mentions = stored(mentions.select("doc_id", "_text_key", "at", "entity", "kind", gender.alias("gender")).dropDuplicates(["doc_id", "_text_key", "at"]), "mentions")
     entities = mentions.select("kind", "gender", "entity").distinct()

@@ -150,3 +150,13 @@ def test_long_disguised_stretches_are_read_as_one(spark):
         text = " ".join(sentence(before, before) + " blockhead " + sentence(99, 9)).replace("   ", "  ")
         assert "blockhead" in toxicity.plain_reading(text, model).split(), before
     assert len(toxicity.plain_reading("a1b-" * 50_000, model)) > 50_000
+
+
+def test_secrets_go_whole_in_any_case(spark):
+    # All credentials are made up for the test.
+    long = "eyJh." * 90
+    texts = ['TOKEN = "9233A8ffe1"', "Password: abc12 ok", "API_KEY=k3y", f"token={long} end", "Secret: ********", "password: hunter", '{"password": "qwertz"}',
+             *[f"password={i}" for i in range(10)]]
+    got = "\n".join(r.text for r in surrogates.replace_personal_data(documents(spark, texts), "key").collect())
+    assert not re.search(r"9233A8|abc12|k3y|eyJh|: \*{8}$|hunter|qwertz|password=\d$", got, re.MULTILINE)
+    assert " ok" in got and " end" in got and "API_KEY=" in got
