@@ -16,7 +16,9 @@ from binsight.llm.shared import same, stored
 #: Titles before a name, by gender.
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Госпожа"), "m": ("Mr", "Herr", "Señor", "Sr", "Monsieur", "Господин")}
 _TITLE = lambda genders: "|".join(t for g in genders for t in TITLES[g])
-_NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+#: A word of a name, without the ending of "Smith's".
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}{2}))++"
+_WORD = rf"(?<![\p{{L}}\p{{N}}_]){_NAME}"
 
 #: What stands before a password or key; quotes can close the keyword and open the value.
 _KEYWORD = r"(?i:password|passwd|token|secret|api_key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
@@ -30,7 +32,7 @@ PATTERNS = {
     "number": r"(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
              r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-]*\d)",
-    "name": rf"(?=\p{{Lu}})(?:(?<=\b(?:{_TITLE('fm')})\.? ){_NAME}|(?<=\b(?:{_TITLE('fm')})\.? \p{{Lu}}[\p{{L}}'’-]{{1,30}} ){_NAME})",
+    "name": rf"(?<=\b(?:{_TITLE('fm')})\.? ){_NAME}(?: (?!(?:{_TITLE('fm')})\b){_NAME})*+",
 }
 ANY = "|".join(PATTERNS.values())
 #: What every text with a mention has; most texts have none of it, and it is quick to look for.
@@ -47,14 +49,27 @@ ENDINGS = {"latin": ("na", "n"), "cyrillic": ("на", "н"), "greek": ("να", "
 
 def entity_type(mention: Column, lead: Column) -> Column:
     """The type of a mention after the text ``lead``; names are told by having nothing but letters."""
-    kind = F.when(lead.rlike(f"{_KEYWORD}$"), "secret").when(mention.rlike(r"^[\p{L}'’-]+$") & ~mention.rlike("^(?:AKIA|ASIA)"), "name")
+    kind = F.when(lead.rlike(f"{_KEYWORD}$"), "secret").when(mention.rlike(r"^[\p{L}'’ -]+$") & ~mention.rlike("^(?:AKIA|ASIA)"), "name")
     for name in ("email", "ip", "iban", "number", "phone"):
         kind = kind.when(mention.rlike(f"^(?:{PATTERNS[name]})$"), name)
     return kind.otherwise("secret")
 
 
-def mentions_in(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+def pieces_of(text: Column) -> Column:
+    """The text as an array of (gap, entity, kind, gender): what is personal, each after the text before it.
+
+    Words of a name are entities of their own. The last entity is null.
+    """
+
+    def entities(gap: Column, mention: Column) -> Column:
+        lead = F.right(gap, F.lit(20))
+        kind = entity_type(mention, lead)
+        gender = F.when(kind == "name", F.when(lead.rlike(rf"\b(?:{_TITLE('f')})\.? $"), "f").otherwise("m")).otherwise("")
+        parts = F.when(kind == "name", F.split(mention, " ")).otherwise(F.array(mention))
+        return F.transform(parts, lambda part, i: F.struct(
+            F.when(i == 0, gap).otherwise(" ").alias("gap"), part.alias("entity"), kind.alias("kind"), gender.alias("gender")))
+
+    return F.flatten(F.zip_with(F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), entities))
 
 
 def _digits(entity: Column, key: str, turn: int) -> Column:
@@ -120,25 +135,28 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     mentions get equal surrogates in all documents, different ones different
     surrogates; the same ``key`` gives the same surrogates again. A name's parts
     are entities of their own, so "Mr Smith" is still the same Smith as "Mr John
-    Smith". Other columns stay. Null and empty texts stay as they are, and rows
+    Smith", and a name found after a title is also replaced where the same text
+    has it without one. Other columns stay. Null and empty texts stay as they are, and rows
     that share a doc_id are treated alike.
     """
     found = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
     rows = documents.filter(found).withColumn("_text_key", F.xxhash64("text"))
-    # A title stands right before a name, or before the given name in front of it.
-    leads = F.transform(F.split("text", ANY, -1), lambda part: F.right(part, F.lit(20)))
-    mentions = rows.select("doc_id", "_text_key", leads.alias("leads"), mentions_in(F.col("text")).alias("found")).select(
-        "doc_id", "_text_key", "leads", F.posexplode("found").alias("at", "entity"))
-    lead = F.when(F.get("leads", F.col("at")) == " ", F.get("leads", F.col("at") - 1)).otherwise(F.get("leads", F.col("at")))
-    mentions = mentions.withColumn("kind", entity_type(F.col("entity"), lead))
-    gender = F.when(F.col("kind") == "name", F.when(lead.rlike(rf"\b(?:{_TITLE('f')})\.? $"), "f").otherwise("m")).otherwise("")
-    mentions = stored(mentions.select("doc_id", "_text_key", "at", "entity", "kind", gender.alias("gender")).dropDuplicates(["doc_id", "_text_key", "at"]), "mentions")
+    mentions = rows.select("doc_id", "_text_key", F.posexplode(pieces_of(F.col("text"))).alias("at", "piece")).select(
+        "doc_id", "_text_key", "at", "piece.entity", "piece.kind", "piece.gender").filter("entity is not null")
+    mentions = stored(mentions.dropDuplicates(["doc_id", "_text_key", "at"]), "mentions")
     entities = mentions.select("kind", "gender", "entity").distinct()
     given = mentions.join(distinct_surrogates(entities, key), ["kind", "gender", "entity"]).groupBy(
-        F.col("doc_id").alias("_doc"), F.col("_text_key").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_given"))
+        F.col("doc_id").alias("_doc"), F.col("_text_key").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("at", "surrogate", "entity", "kind"))).alias("_given"))
     joined = rows.join(given, same(F.col("doc_id"), F.col("_doc")) & (F.col("_text_key") == F.col("_key")))
-    between = F.split("text", ANY, -1)
-    text = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("_given", i)["surrogate"], F.lit("")))), "")
+    names = F.filter("_given", lambda g: g["kind"] == "name")
+    joined = joined.withColumns({"_names": names["entity"], "_instead": names["surrogate"], "_pieces": pieces_of(F.col("text"))})
+    named = F.size("_names") > 0
+    words = lambda gap: F.regexp_extract_all(gap, F.lit(_WORD), F.lit(0))
+    renamed = lambda gap: F.array_join(F.zip_with(F.split(gap, _WORD, -1), words(gap), lambda part, word: F.concat(
+        part, F.coalesce(F.get("_instead", (F.array_position("_names", word) - 1).cast("int")), word, F.lit("")))), "")
+    text = F.array_join(F.transform("_pieces", lambda piece, i: F.concat(
+        F.when(named, renamed(piece["gap"])).otherwise(piece["gap"]), F.coalesce(F.get("_given", i)["surrogate"], F.lit("")))), "")
+    again = F.when(named, F.size(F.filter(F.flatten(F.transform("_pieces", lambda piece: words(piece["gap"]))), lambda word: F.array_contains("_names", word)))).otherwise(0)
     columns = [c for c in documents.columns if c != "replaced"]
-    changed = joined.withColumns({"text": text, "replaced": F.size("_given")}).select(*columns, "replaced")
+    changed = joined.withColumns({"text": text, "replaced": F.size("_given") + again}).select(*columns, "replaced")
     return changed.union(documents.filter(~found).withColumn("replaced", F.lit(0)).select(*columns, "replaced"))

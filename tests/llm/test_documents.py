@@ -160,3 +160,12 @@ def test_secrets_go_whole_in_any_case(spark):
     got = "\n".join(r.text for r in surrogates.replace_personal_data(documents(spark, texts), "key").collect())
     assert not re.search(r"9233A8|abc12|k3y|eyJh|: \*{8}$|hunter|qwertz|password=\d$", got, re.MULTILINE)
     assert " ok" in got and " end" in got and "API_KEY=" in got
+
+
+def test_names_keep_their_surrogate_without_a_title(spark):
+    # The person is made up for the test.
+    docs = documents(spark, ["Mr John Paul Smith called. Smith said Smith's car, John's, is red. Smithson left."])
+    got = surrogates.replace_personal_data(docs, "key").first()
+    john, paul, smith = re.match(r"Mr (\w+) (\w+) (\w+) called", got.text).groups()
+    assert got.text == f"Mr {john} {paul} {smith} called. {smith} said {smith}'s car, {john}'s, is red. Smithson left."
+    assert got.replaced == 6 and not {john, paul, smith} & {"John", "Paul", "Smith"}
