@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from binsight.llm.shared import same, stored
 
-#: Shorter lines (list marks, single words) always stay.
-MIN_WORDS = 3
+#: Shorter lines (list marks, brackets) always stay. Blanks do not count, and some scripts have none between words.
+MIN_CHARACTERS = 3
 #: Shorter lines only go as exact copies: one other word changes what they say.
 MIN_WORDS_FOR_EDITS = 8
 
@@ -123,7 +123,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = (
         documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("doc_id", "line_no", place.alias("place"), "line", words_of(F.col("line")).alias("words"))
-        .filter(F.size("words") >= MIN_WORDS)
+        .filter(F.length(F.array_join("words", "")) >= MIN_CHARACTERS)
         .withColumn("key", line_key(F.col("words")))
     )
     places = stored(lines.select("doc_id", "line_no", "place", "key"), "line-places")
@@ -139,7 +139,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Lines are compared by their words, so blanks do not matter. A line goes if
     an earlier line of the corpus has the same words or is within one word of
-    it, even where that earlier line goes too. Lines under MIN_WORDS words
+    it, even where that earlier line goes too. Lines under MIN_CHARACTERS
     stay. Other columns are as they were. A null text stays null; rows that
     share a doc_id count as one document and lose the same lines; an empty
     table stays empty.

@@ -169,3 +169,9 @@ def test_names_keep_their_surrogate_without_a_title(spark):
     john, paul, smith = re.match(r"Mr (\w+) (\w+) (\w+) called", got.text).groups()
     assert got.text == f"Mr {john} {paul} {smith} called. {smith} said {smith}'s car, {john}'s, is red. Smithson left."
     assert got.replaced == 6 and not {john, paul, smith} & {"John", "Paul", "Smith"}
+
+
+def test_repeated_lines_without_blanks_go(spark):
+    texts = ["今天天气很好我们去公园散步\nSubscribe now\n- \n1", "今天天气很好我们去公园散步\nnew\n- \n1", "Subscribe  now\n今天天气很差"]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "new\n- \n1", 2: "今天天气很差"}
