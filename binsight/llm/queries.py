@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binsight.llm import cross_polytope, inner_product, line_dedup, packing, simhash, source_mix, surrogates, toxicity, warc
+from binsight.llm import cross_polytope, inner_product, lexical_search, line_dedup, minhash, packing, simhash, source_mix, surrogates, toxicity, warc
 from binsight.llm.shared import table
 
 #: Surrogates stay the same as long as this does; a deployment passes a secret of its own.
@@ -60,3 +60,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for each query vector."""
     return inner_product.top_inner_products(table(spark, tables_dir, "embeddings"))
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document, and whether it is the one to keep."""
+    return minhash.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
