@@ -8,9 +8,9 @@ window of scores?
 Every vector keeps its angles to a few reference directions. Angles obey the
 triangle inequality, so the angles of two vectors to one direction bound the
 angle between them, and its cosine times both lengths bounds their product.
-Only where these bounds overlap the window is the product worked out. Vectors
-lie in cells by their nearest direction, and whole cells are ruled out in the
-same way first.
+Only where these bounds overlap a window are products worked out. Vectors lie
+in cells by their nearest direction, and whole cells are ruled out in the same
+way first.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ POSITIVES, NEGATIVES = 5, 3
 LEAST_PERCENT, MOST_PERCENT = 50, 95
 #: Reference directions, and the rows among which they are chosen.
 DIRECTIONS, SAMPLE = 16, 4096
-#: Vectors and questions that are compared in one group, and questions at once.
-GROUP_VECTORS, GROUP_ASKS, ASKS = 4096, 1024, 64
-#: Angles are right to far less than this.
-SLACK = 1e-6
+#: Vectors and anchors that are compared in one group, and anchors at once.
+GROUP_VECTORS, GROUP_ANCHORS, ANCHORS = 4096, 1024, 64
+#: Cosines from angles are right to far less than this.
+SLACK = 1e-5
 
 _PLACED = "vec_id long, label int, vector array<long>, length double, angles array<double>, cell int"
 
@@ -70,86 +70,93 @@ def with_angles(rows: DataFrame, directions: np.ndarray) -> DataFrame:
     return rows.select("vec_id", "label", "vector").mapInPandas(placed, _PLACED)
 
 
-def score_bounds(length, angles, shortest, longest, smallest, largest) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the highest product of vectors with any in given ranges of length and angles.
-
-    ``angles`` has a row per vector; ``smallest`` and ``largest`` have one per
-    range. The results have a row per vector and a column per range.
-    """
-    near = np.zeros((len(angles), len(smallest)))
-    far = np.full(near.shape, math.pi)
-    for own, least, most in zip(angles.T[:, :, None], smallest.T, largest.T):
-        np.maximum(near, np.maximum(own - most, least - own), out=near)
-        np.minimum(far, np.minimum(own + most, 2 * math.pi - own - least), out=far)
-    top, bottom = np.cos(np.maximum(near - SLACK, 0)), np.cos(np.minimum(far + SLACK, math.pi))
-    # Scores are whole numbers, so one more or less covers rounding.
-    return (length[:, None] * np.where(bottom < 0, longest, shortest) * bottom - 1,
-            length[:, None] * np.where(top > 0, longest, shortest) * top + 1)
-
-
-def best_in_windows(asks: pd.DataFrame, rows: pd.DataFrame, same_label: bool, k: int) -> pd.DataFrame:
-    """The first k of ``rows`` for each of ``asks``, by score and then vec_id, whose score and label are right."""
+def cell_bounds(length: np.ndarray, angles: np.ndarray, cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the highest product of vectors (rows) with any in each of ``cells`` (columns)."""
+    shortest, longest = cells["shortest"].to_numpy(), cells["longest"].to_numpy()
+    smallest, largest = (np.array([*cells[c]], np.float64).reshape(-1, DIRECTIONS) for c in ("smallest", "largest"))
+    own = angles[:, None]
+    near = np.maximum(own - largest, smallest - own).max(2, initial=0)
+    far = np.minimum(own + largest, 2 * math.pi - own - smallest).min(2, initial=math.pi)
+    bottom, top = np.cos(far) - SLACK, np.cos(near) + SLACK
+    return (length[:, None] * np.where(bottom < 0, longest, shortest) * bottom,
+            length[:, None] * np.where(top > 0, longest, shortest) * top)
+
+
+def vector_bounds(length: np.ndarray, angles: np.ndarray, lengths: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the highest product that the angles of vectors (rows) and others (columns) allow."""
+    bottom, top = np.full((len(angles), len(others)), -1, np.float32), np.full((len(angles), len(others)), 1, np.float32)
+    trigonometric = [f(x).astype(np.float32).T for x in (angles, others) for f in (np.cos, np.sin)]
+    for cos, sin, other_cos, other_sin in zip(*trigonometric):
+        # Cosines of the sum and of the difference of both angles.
+        c, s = np.outer(cos, other_cos), np.outer(sin, other_sin)
+        np.maximum(bottom, c - s, out=bottom)
+        np.minimum(top, c + s, out=top)
+    both = np.outer(length, lengths)
+    return both * (bottom - SLACK), both * (top + SLACK)
+
+
+def best_in_windows(anchors: pd.DataFrame, rows: pd.DataFrame, same_label: bool, k: int) -> pd.DataFrame:
+    """The first k of ``rows`` in every window of ``anchors``, by score and then vec_id, out of those with the right label."""
     vec, labels, vectors = rows["vec_id"].to_numpy(), rows["label"].to_numpy(), np.stack(rows["vector"])
     length, angles = rows["length"].to_numpy(), np.stack(rows["angles"])
     # Doubles multiply faster and are exact for whole numbers below 2**53.
-    exact = np.float64 if length.max() * asks["length"].max() < 2**52 else np.int64
-    vectors, counts, nearest, products = vectors.astype(exact), [], [], []
-    for at in range(0, len(asks), ASKS):
-        part = asks.iloc[at : at + ASKS]
-        low, high = part["low"].to_numpy(), part["high"].to_numpy()
-        least, most = score_bounds(part["length"].to_numpy(), np.stack(part["angles"]), length, length, angles, angles)
-        right = ((part["label"].to_numpy()[:, None] == labels) == same_label) & (part["anchor"].to_numpy()[:, None] != vec)
-        overlapping = right & (most >= low[:, None]) & (least <= high[:, None])
-        for n, asked in enumerate(part["vector"]):
-            near = np.flatnonzero(overlapping[n])
-            scores = vectors[near] @ asked.astype(exact)
-            inside = (scores >= low[n]) & (scores <= high[n])
-            near, scores = near[inside], scores[inside]
-            first = np.lexsort((vec[near], -scores))[:k]
-            counts.append(len(first))
-            nearest.append(vec[near[first]])
-            products.append(scores[first].astype(np.int64))
-    return pd.DataFrame({"anchor": np.repeat(asks["anchor"].to_numpy(), counts), "window": np.repeat(asks["window"].to_numpy(), counts),
-                         "vec_id": np.concatenate(nearest), "score": np.concatenate(products)})
-
-
-def first_in_windows(asks: DataFrame, rows: DataFrame, cells: pd.DataFrame, same_label: bool, k: int, at_home: bool = False) -> DataFrame:
-    """(anchor, window, vec_id, score): for each ask the first k of ``rows`` within its window.
-
-    ``asks`` has anchor, window (a number that tells an anchor's windows apart),
-    low, high and what with_angles adds. ``rows`` also have the part of their
-    cell; ``cells`` has a line per cell with its ranges and number of parts.
-    With ``at_home``, an ask only looks in its own cell.
+    exact = np.float64 if length.max() * anchors["length"].max() < 2**52 else np.int64
+    vectors, found = vectors.astype(exact), []
+    for at in range(0, len(anchors), ANCHORS):
+        part = anchors.iloc[at : at + ANCHORS]
+        bottom, top = vector_bounds(part["length"].to_numpy(), np.stack(part["angles"]), length, angles)
+        lowest, highest = (np.array([f(w) for w in part[c]]) for f, c in ((min, "lows"), (max, "highs")))
+        overlapping = (top >= lowest[:, None]) & (bottom <= highest[:, None])
+        overlapping &= ((part["label"].to_numpy()[:, None] == labels) == same_label) & (part["anchor"].to_numpy()[:, None] != vec)
+        useful = np.flatnonzero(overlapping.any(0))
+        products = np.stack(part["vector"]).astype(exact) @ vectors[useful].T
+        for anchor, lows, highs, mine, scores in zip(part["anchor"], part["lows"], part["highs"], overlapping[:, useful], products):
+            near, scores = useful[mine], scores[mine]
+            for window, (low, high) in enumerate(zip(lows, highs)):
+                inside = np.flatnonzero((scores >= low) & (scores <= high))
+                if len(inside) > k:
+                    inside = inside[scores[inside] >= np.partition(scores[inside], -k)[-k]]
+                first = inside[np.lexsort((vec[near[inside]], -scores[inside]))[:k]]
+                found += [(anchor, window, v, s) for v, s in zip(vec[near[first]].tolist(), scores[first].tolist())]
+    return pd.DataFrame(found, columns=["anchor", "window", "vec_id", "score"])
+
+
+def first_in_windows(anchors: DataFrame, rows: DataFrame, cells: pd.DataFrame, same_label: bool, k: int, at_home: bool = False) -> DataFrame:
+    """(anchor, window, vec_id, score, rank): the first k of ``rows`` in each window of scores of each anchor.
+
+    ``anchors`` has what with_angles adds and the windows' ends, lows and highs.
+    ``rows`` also have the part of their cell; ``cells`` has a line per cell
+    with its ranges and number of parts. With ``at_home``, an anchor only looks
+    in its own cell.
     """
-    smallest, largest = (np.array([*cells[c]], np.float64).reshape(-1, DIRECTIONS) for c in ("smallest", "largest"))
-    numbers, parts, shortest, longest = (cells[c].to_numpy() for c in ("cell", "parts", "shortest", "longest"))
+    numbers, parts = cells["cell"].to_numpy(), cells["parts"].to_numpy()
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                least, most = score_bounds(batch["length"].to_numpy(), np.stack(batch["angles"]), shortest, longest, smallest, largest)
-                useful = (most >= batch["low"].to_numpy()[:, None]) & (least <= batch["high"].to_numpy()[:, None])
+                bottom, top = cell_bounds(batch["length"].to_numpy(), np.stack(batch["angles"]), cells)
+                lowest, highest = (np.array([f(w) for w in batch[c]]) for f, c in ((min, "lows"), (max, "highs")))
+                useful = (top >= lowest[:, None]) & (bottom <= highest[:, None])
                 if at_home:
                     useful = batch["cell"].to_numpy()[:, None] == numbers
-                ask, cell = np.nonzero(useful)
-                yield batch.iloc[ask].assign(cell=numbers[cell], parts=parts[cell])
+                row, cell = np.nonzero(useful)
+                yield batch.iloc[row].assign(cell=numbers[cell], parts=parts[cell])
 
-    def compared(asks: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if len(asks) and len(rows):
-            return best_in_windows(asks, rows, same_label, k)
+    def compared(anchors: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if len(anchors) and len(rows):
+            return best_in_windows(anchors, rows, same_label, k)
         return pd.DataFrame({"anchor": [], "window": [], "vec_id": [], "score": []})
 
-    # A group holds one part of a cell and one share of the asks, so neither a full cell nor many asks make it large.
-    shares = max(1, math.ceil(asks.count() / GROUP_ASKS))
-    columns = "anchor long, window long, label int, vector array<long>, length double, angles array<double>, low double, high double, cell int"
+    # A group holds one part of a cell and one share of the anchors, so neither a full cell nor many anchors make it large.
+    shares = max(1, math.ceil(anchors.count() / GROUP_ANCHORS))
+    columns = "anchor long, label int, vector array<long>, length double, angles array<double>, lows array<double>, highs array<double>, cell int"
     asked = (
-        asks.select(*[c.split()[0] for c in columns.split(", ")]).mapInPandas(sent, f"{columns}, parts int")
-        .withColumns({"share": F.pmod(F.xxhash64("anchor", "window"), F.lit(shares)).cast("int"),
-                      "part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))})
+        anchors.select(*[c.split()[0] for c in columns.split(", ")]).mapInPandas(sent, f"{columns}, parts int")
+        .withColumns({"share": F.pmod(F.xxhash64("anchor"), F.lit(shares)).cast("int"), "part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))})
     )
     group = ["cell", "part", "share"]
     dealt = rows.join(asked.select(*group).distinct().toDF(*group), ["cell", "part"])
-    found = asked.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInPandas(compared, "anchor long, window long, vec_id long, score long")
+    found = asked.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInPandas(compared, "anchor long, window int, vec_id long, score long")
     order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
@@ -187,20 +194,22 @@ def hard_negatives(embeddings: DataFrame) -> DataFrame:
     rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), of_cell).cast("int"))
 
     anchors = rows.filter(F.col("vec_id") % QUERY_EVERY == 0).withColumnRenamed("vec_id", "anchor").drop("part")
-    anywhere = anchors.withColumns({"window": F.lit(0).cast("long"), "low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
+    anywhere = anchors.withColumns({"lows": F.array(F.lit(float("-inf"))), "highs": F.array(F.lit(float("inf")))})
     # The anchor's own cell shows what the last positive scores at least.
     near = first_in_windows(anywhere, rows, cells, True, POSITIVES, at_home=True)
-    floors = stored(near.filter(F.col("rank") == POSITIVES).select("anchor", F.col("score").cast("double").alias("floor")), "negatives-floors")
-    asked = anywhere.join(floors, "anchor", "left").withColumn("low", F.coalesce("floor", "low"))
+    floors = stored(near.filter(F.col("rank") == POSITIVES).select("anchor", F.array(F.col("score").cast("double")).alias("floor")), "negatives-floors")
+    asked = anywhere.join(floors, "anchor", "left").withColumn("lows", F.coalesce("floor", "lows"))
     positives = stored(first_in_windows(asked, rows, cells, True, POSITIVES).select(
-        "anchor", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")), "negatives-positives")
-
-    share_of = lambda percent: F.col("window") * percent / 100
-    asked = positives.filter("positive_score >= 0").select("anchor", F.col("positive_score").alias("window")).distinct()
-    asked = asked.join(anchors, "anchor").withColumns({"low": share_of(LEAST_PERCENT), "high": share_of(MOST_PERCENT)})
-    negatives = first_in_windows(stored(asked, "negatives-asks"), rows, cells, False, NEGATIVES).withColumnRenamed("anchor", "anchor_id")
-    return positives.join(negatives, (F.col("anchor") == F.col("anchor_id")) & (F.col("positive_score") == F.col("window"))).select(
-        "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
+        "anchor", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"), (F.col("rank") - 1).alias("window")), "negatives-positives")
+
+    # Ranks number an anchor's windows. Scores only fall with them, so those below 0 are the last.
+    share_of = lambda percent: F.transform("scores", lambda score: score * percent / 100)
+    asked = positives.filter("positive_score >= 0").groupBy("anchor").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("window", "positive_score"))), lambda p: p["positive_score"]).alias("scores"))
+    asked = asked.join(anchors, "anchor").withColumns({"lows": share_of(LEAST_PERCENT), "highs": share_of(MOST_PERCENT)})
+    negatives = first_in_windows(stored(asked, "negatives-windows"), rows, cells, False, NEGATIVES).select("anchor", "window", "rank", "vec_id", "score")
+    return positives.join(negatives, ["anchor", "window"]).select(
+        F.col("anchor").alias("anchor_id"), "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
 
 
 ship_by_value(sys.modules[__name__])

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from binsight.llm import hard_negatives, lexical_search, minhash
@@ -31,7 +32,7 @@ def first_negatives(ids, labels, x):
 
 @pytest.mark.parametrize("scale", [1.0, 3e4])
 def test_hard_negatives_are_exact(spark, monkeypatch, scale):
-    for name, value in {"GROUP_VECTORS": 60, "GROUP_ASKS": 7, "ASKS": 4}.items():
+    for name, value in {"GROUP_VECTORS": 60, "GROUP_ANCHORS": 3, "ANCHORS": 2}.items():
         monkeypatch.setattr(hard_negatives, name, value)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 8))
@@ -51,13 +52,13 @@ def test_hard_negatives_are_exact(spark, monkeypatch, scale):
 
 def test_angles_bound_every_score():
     rng = np.random.default_rng(4)
-    x, directions = rng.normal(size=(80, 5)) * rng.uniform(0, 9, (80, 1)), rng.normal(size=(6, 5))
+    x, directions = rng.normal(size=(80, 5)) * rng.uniform(0, 9, (80, 1)), rng.normal(size=(hard_negatives.DIRECTIONS, 5))
     length = np.linalg.norm(x, axis=1)
     angles = np.arccos(np.clip(x @ (directions / np.linalg.norm(directions, axis=1, keepdims=True)).T / length[:, None], -1, 1))
-    low, high = hard_negatives.score_bounds(length, angles, length, length, angles, angles)
-    assert (low <= x @ x.T).all() and (x @ x.T <= high).all()
-    whole = [np.array([f(v, axis=0)]) for f, v in ((np.min, length), (np.max, length), (np.min, angles), (np.max, angles))]
-    low, high = hard_negatives.score_bounds(length, angles, *whole)
+    low, high = hard_negatives.vector_bounds(length, angles, length, angles)
+    assert (low <= x @ x.T).all() and (x @ x.T <= high).all() and (high - low < 2 * np.outer(length, length)).mean() > 0.5
+    cell = pd.DataFrame({"shortest": [length.min()], "longest": [length.max()], "smallest": [angles.min(0)], "largest": [angles.max(0)]})
+    low, high = hard_negatives.cell_bounds(length, angles, cell)
     assert (low <= x @ x.T).all() and (x @ x.T <= high).all()
 
 
