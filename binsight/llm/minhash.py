@@ -9,8 +9,9 @@ probability that it is similar enough falls below a small chance of a miss.
 What survives is verified on the full sets.
 
 Copies of one text would make all pairs of each other. So equal sets take part
-once, and turns with more and more leaders go on only under keys whose
-documents are not connected yet.
+once, turns with more and more leaders go on only under keys whose documents
+are not connected yet, and documents are not paired if the shingles that only
+one of them has rule out a link.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binsight.llm.components import connected_components
@@ -151,6 +152,18 @@ def full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return sets.join(wanted, F.col("found") == F.col("content")).select("node", "shingles").dropDuplicates(["node"])
 
 
+def with_own(sets: DataFrame) -> DataFrame:
+    """``sets`` (node, shingles) with n, the size of each, and own, how many of its shingles no other set has."""
+    held = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("owner"), F.max("node").alias("last"))
+    alone = held.filter("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
+    return sets.join(alone, F.col("node") == F.col("owner"), "left").select("node", "shingles", F.size("shingles").alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
+
+
+def similar(common: Column, sizes: Column) -> Column:
+    """Whether two sets are linked, from the size of their intersection and the sum of their sizes."""
+    return common * 100 >= (sizes - common) * SIMILAR_PERCENT
+
+
 def similar_links(documents: DataFrame, sets: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame | None:
     """(node, component) for the ``sets`` (node, doc, content, signature, keys) that are linked to others, or None.
 
@@ -161,12 +174,17 @@ def similar_links(documents: DataFrame, sets: DataFrame, words: int = SHINGLE_WO
     documents are connected or have led.
     """
     keyed = sets.select("node", F.explode("keys").alias("key"))
-    sizes = keyed.groupBy(F.col("key").alias("shared")).agg(F.count("*").alias("size")).filter("size > 1")
-    members = stored(keyed.join(sizes, F.col("key") == F.col("shared")).select("key", "node", "size"), "minhash-members")
+    shared = lambda rows: rows.groupBy(F.col("key").alias("shared")).agg(F.count("*").alias("size")).filter("size > 1")
+    sharing = keyed.join(shared(keyed), F.col("key") == F.col("shared")).select(F.col("node").alias("of")).distinct()
+    contested = full_sets(documents, sets.select("node", "doc", "content").join(sharing, F.col("node") == F.col("of"), "left_semi"), words)
+    contested = stored(with_own(stored(contested, "minhash-texts")), "minhash-sets")
+
+    members = keyed.join(contested.select("node", "n", "own"), "node").join(shared(keyed), F.col("key") == F.col("shared"))
+    members = stored(members.select("key", "node", "size", "n", "own"), "minhash-members")
     reach = members.groupBy(F.col("node").alias("of")).agg(F.sum("size").alias("reach"))
-    members = stored(members.join(reach, F.col("node") == F.col("of")).select("key", "size", F.struct(-F.col("reach"), "node").alias("place"), "node"), "minhash-places")
+    members = stored(members.join(reach, F.col("node") == F.col("of")).select(
+        "key", "size", F.struct(-F.col("reach"), "node").alias("place"), "node", "n", "own"), "minhash-places")
     signatures = sets.select("node", "signature")
-    contested = stored(full_sets(documents, sets.select("node", "doc", "content").join(reach, F.col("node") == F.col("of"), "left_semi"), words), "minhash-sets")
 
     links, components, leaders, led = None, None, 1, 0
     while True:
@@ -176,21 +194,23 @@ def similar_links(documents: DataFrame, sets: DataFrame, words: int = SHINGLE_WO
             open_keys = open_keys.withColumn("component", F.coalesce("group", "node")).drop("of", "group")
             apart = open_keys.groupBy(F.col("key").alias("apart")).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
             open_keys = open_keys.join(apart, F.col("key") == F.col("apart"), "left_semi")
-        open_keys = stored(open_keys.select("key", "place", "node", "component"), "minhash-open")
+        open_keys = stored(open_keys.select("key", "place", "node", "n", "own", "component"), "minhash-open")
         if open_keys.isEmpty():
             return components
         order = Window.partitionBy("key").orderBy("place")
         leading = open_keys.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders).filter(F.col("rank") > led)
-        leading = leading.select(F.col("key").alias("of"), F.col("place").alias("ahead"), F.col("node").alias("a"), F.col("component").alias("group"))
+        leading = leading.select(F.col("key").alias("of"), F.col("place").alias("ahead"), F.col("node").alias("a"), F.col("component").alias("group"),
+                                 F.col("n").alias("a_n"), F.col("own").alias("a_own"))
         behind = (F.col("key") == F.col("of")) & (F.col("place") > F.col("ahead")) & (F.col("component") != F.col("group"))
-        pairs = open_keys.join(leading, behind).select("a", F.col("node").alias("b")).distinct()
+        possible = similar(F.least(F.col("n") - F.col("own"), F.col("a_n") - F.col("a_own")), F.col("n") + F.col("a_n"))
+        pairs = open_keys.join(leading, behind & possible).select("a", F.col("node").alias("b")).distinct()
         for side in "ab":
             pairs = pairs.join(signatures.toDF("of", f"{side}_signature"), F.col(side) == F.col("of")).drop("of")
         pairs = stored(likely_pairs(pairs), "minhash-pairs")
         for side in "ab":
-            pairs = pairs.join(contested.toDF("of", f"{side}_set"), F.col(side) == F.col("of")).drop("of")
-        common, both = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
-        found = stored(pairs.filter(common * 100 >= (both - common) * SIMILAR_PERCENT).select("a", "b"), "minhash-links")
+            pairs = pairs.join(contested.select(F.col("node").alias("of"), F.col("shingles").alias(f"{side}_set")), F.col(side) == F.col("of")).drop("of")
+        linked = similar(F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set"))
+        found = stored(pairs.filter(linked).select("a", "b"), "minhash-links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
