@@ -48,8 +48,9 @@ def shift_day_stats(cds: DataFrame) -> DataFrame:
         F.count_distinct("circuit_id").alias("circuits"))
 
 
-def day_summary(cds: DataFrame) -> DataFrame:
-    return cds.groupBy("date").agg(
+def day_summary(cds: DataFrame, *keys: str) -> DataFrame:
+    """One row per date, or per ``keys``, of container-day statistics."""
+    return cds.groupBy(*keys or ["date"]).agg(
         F.sum("readings").alias("total_readings"),
         F.count(F.lit(1)).alias("containers_reporting"),
         rounded_avg(F.col("avg_fill")).alias("avg_fill"),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binsight.functions.numeric import rounded_avg
+from binsight.functions.numeric import EXACT
 from binsight.functions.timeparse import event_time, iso_instant
 
 READING_COLUMNS = ["message_id", "received_at", "container_id", "timestamp", "fill_level",
@@ -60,19 +60,49 @@ def container_day_stats(messages: DataFrame, containers: DataFrame) -> DataFrame
         messages.where(F.col("container_id").isNotNull()),
         "received_at", "container_id", "timestamp", "fill_level", "battery", "temperature"))
 
-    def rnd(c):
-        return F.coalesce(F.round(c, 1), F.lit(0.0))
+    return with_dimension(statistics(partial_sums(readings, "date", "container_id")), containers)
 
-    stats = readings.groupBy("date", "container_id").agg(
+
+#: What a group of readings keeps so that groups can be merged later.
+PARTIAL_SUMS = ("readings bigint, fill_sum decimal(38,8), fill_count bigint, fill_max double, fill_min double, "
+                "battery_sum decimal(38,8), battery_count bigint, battery_min double, "
+                "temperature_sum decimal(38,8), temperature_count bigint, temperature_max double")
+
+
+def partial_sums(readings: DataFrame, *keys: str) -> DataFrame:
+    """Exact sums, counts and extremes of the readings per ``keys``."""
+    exact = lambda name: F.coalesce(F.sum(F.col(name).cast(EXACT)), F.lit(0)).cast("decimal(38,8)")
+    return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("readings"),
-        rounded_avg(F.col("fill_level")).alias("avg_fill"),
-        rnd(F.max("fill_level")).alias("max_fill"),
-        rnd(F.min("fill_level")).alias("min_fill"),
-        rounded_avg(F.col("battery")).alias("avg_battery"),
-        rnd(F.min("battery")).alias("min_battery"),
-        rounded_avg(F.col("temperature")).alias("avg_temp"),
-        rnd(F.max("temperature")).alias("max_temp"),
-    )
+        exact("fill_level").alias("fill_sum"), F.count("fill_level").alias("fill_count"),
+        F.max("fill_level").alias("fill_max"), F.min("fill_level").alias("fill_min"),
+        exact("battery").alias("battery_sum"), F.count("battery").alias("battery_count"), F.min("battery").alias("battery_min"),
+        exact("temperature").alias("temperature_sum"), F.count("temperature").alias("temperature_count"),
+        F.max("temperature").alias("temperature_max"))
+
+
+def merged_sums(partials: DataFrame, *keys: str) -> DataFrame:
+    """``partials`` of several groups as those of their union."""
+    def merged(name: str) -> Column:
+        how = F.max if name.endswith("_max") else F.min if name.endswith("_min") else F.sum
+        return how(name).cast("decimal(38,8)" if name.endswith("_sum") else "double" if how is not F.sum else "bigint").alias(name)
+    return partials.groupBy(*keys).agg(*[merged(c.split()[0]) for c in PARTIAL_SUMS.split(", ")])
+
+
+def statistics(partials: DataFrame) -> DataFrame:
+    """Fill, battery and temperature statistics rounded to 1 decimal, 0 where nothing was measured; other columns stay."""
+    mean = lambda name: F.coalesce(F.round(F.try_divide(f"{name}_sum", f"{name}_count"), 1).cast("double"), F.lit(0.0))
+    rounded = lambda name: F.coalesce(F.round(name, 1), F.lit(0.0))
+    sums = {c.split()[0] for c in PARTIAL_SUMS.split(", ")} - {"readings"}
+    return partials.select(
+        *[c for c in partials.columns if c not in sums],
+        mean("fill").alias("avg_fill"), rounded("fill_max").alias("max_fill"), rounded("fill_min").alias("min_fill"),
+        mean("battery").alias("avg_battery"), rounded("battery_min").alias("min_battery"),
+        mean("temperature").alias("avg_temp"), rounded("temperature_max").alias("max_temp"))
+
+
+def with_dimension(stats: DataFrame, containers: DataFrame) -> DataFrame:
+    """Container-day ``stats`` with circuit, zone, shift and position."""
     dim = container_dimension(containers)
     joined = stats.join(dim, "container_id", "left")
     return joined.select(

@@ -160,7 +160,7 @@ def route_backfill_records(routes: DataFrame, status: str = "all") -> DataFrame:
 
 
 def backfill_counts_by_date(records: DataFrame) -> DataFrame:
-    return records.groupBy("date").count().orderBy("date")
+    return records.groupBy("date").count()
 
 
 def route_points(routes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from binsight.operators import fleet_state as fs
 from binsight.operators import route_views as rv
+from binsight.operators.truck_positions import expected_positions
 from binsight.session import job_folder
 from binsight.sources.tables import read_table
 
@@ -151,3 +152,8 @@ def circuit_operations_export(spark: SparkSession, tables_dir: str) -> DataFrame
     path = job_folder(spark, "circuit_operations")
     out.write.option("ignoreNullFields", "false").json(path)
     return spark.read.schema(out.schema).json(path)
+
+
+def expected_truck_positions(spark: SparkSession, tables_dir: str, step_s: int = 300) -> DataFrame:
+    """Where each truck on an active route should be every ``step_s`` seconds."""
+    return expected_positions(_routes(spark, tables_dir), step_s)

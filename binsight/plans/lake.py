@@ -19,7 +19,7 @@ from binsight.operators import route_efficiency as re_
 from binsight.operators.readings import container_day_stats
 from binsight.functions.timeparse import event_time
 from binsight.session import job_folder, path_exists
-from binsight.sources.bronze import FIELDS, landed_objects, one_per_line, parse_sensor_files, typed_readings
+from binsight.sources.bronze import FIELDS, file_outcomes, landed_objects, one_per_line, parse_sensor_files, typed_readings
 from binsight.sources.sinks import read_partitioned, write_partitioned
 from binsight.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def load_sensor_silver(spark: SparkSession, batches: DataFrame, silver_path: str
     event date has already. Returns the written table."""
     arrivals = batches.select("batch_id", F.date_format("arrived_at", "yyyy-MM-dd").alias("arrived"))
     rows = parse_sensor_files(batches).join(arrivals, "batch_id")
-    write_partitioned(rows.select(*READING_COLUMNS, "arrived"), silver_path, ["date", "arrived"], spread_by="container_id")
+    write_partitioned(rows.select(*READING_COLUMNS, "arrived"), silver_path, ["date", "arrived"])
     return read_partitioned(spark, silver_path, SILVER_READINGS_SCHEMA)
 
 
@@ -91,8 +91,15 @@ def route_results_to_silver(spark: SparkSession, tables_dir: str, run_date: str
 def landed_route_results(files: DataFrame) -> DataFrame:
     """Route summaries in landed files of one JSON object per line, each once
     however often it landed, with the first day it ``arrived``."""
-    found = landed_objects(_stream(files, "route-results/"), ["arrived"], ROUTE_COLUMNS, one_per_line)
-    return first_landing(found.where("circuit_id is not null and date is not null").select(
+    return typed_routes(route_objects(files))
+
+
+def route_objects(files: DataFrame) -> DataFrame:
+    return landed_objects(_stream(files, "route-results/"), ["file_id", "arrived"], ROUTE_COLUMNS, one_per_line)
+
+
+def typed_routes(objects: DataFrame) -> DataFrame:
+    return first_landing(objects.where("circuit_id is not null and date is not null").select(
         "arrived", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SILVER_ROUTES_SCHEMA]))
 
 
@@ -108,7 +115,7 @@ def landed_route_results_load(spark: SparkSession, tables_dir: str) -> DataFrame
     """Load landed route summaries into the Silver route table by their own date."""
     out = os.path.join(job_folder(spark, "landed_routes"), "route_results")
     rows = landed_route_results(read_table(spark, tables_dir, "lake_files"))
-    write_partitioned(rows.select(*ROUTE_COLUMNS), out, ["date"], spread_by="route_id")
+    write_partitioned(rows.select(*ROUTE_COLUMNS), out, ["date"])
     return spark.read.schema(SILVER_ROUTES_SCHEMA).parquet(out).select(*ROUTE_COLUMNS[:3], "date", *ROUTE_COLUMNS[3:-1])
 
 
@@ -118,11 +125,34 @@ def load_landed_files(spark: SparkSession, files: DataFrame, silver_root: str) -
     Rows are stored by their own date and arrival day, so late rows join their
     date, loading a day again replaces only what it brought, and days can be
     loaded one by one or together, in any order."""
-    objects = landed_objects(_stream(files, "sensor-readings/"), ["file_id", "arrived"], FIELDS)
-    write_partitioned(typed_readings(objects, ["file_id", "arrived"], F.col("arrived")),
-                      os.path.join(silver_root, "sensor"), ["date", "arrived"], spread_by="container_id")
-    # A record that lands on several days is stored for each of them and counts for the first.
-    write_partitioned(landed_route_results(files), os.path.join(silver_root, "route"), ["date", "arrived"], spread_by="route_id")
+    found = {"sensor": landed_objects(_stream(files, "sensor-readings/"), ["file_id", "arrived"], FIELDS), "route": route_objects(files)}
+    for stream, objects in found.items():
+        # Files are read once; their outcomes are stored before anything else can fail.
+        landing = os.path.join(silver_root, "landing", stream)
+        write_partitioned(objects, landing, ["arrived"])
+        days = [r[0] for r in files.select(F.date_format("arrived_at", "yyyy-MM-dd")).distinct().collect()]
+        objects = spark.read.schema(objects.schema).parquet(landing).where(F.col("arrived").isin(days))
+        write_partitioned(file_outcomes(objects, "file_id", "arrived").withColumn("stream", F.lit(stream)),
+                          os.path.join(silver_root, "file_report"), ["stream", "arrived"])
+        # A record that lands on several days is stored for each of them and counts for the first.
+        rows = typed_readings(objects, ["file_id", "arrived"], F.col("arrived")) if stream == "sensor" else typed_routes(objects)
+        write_partitioned(rows, os.path.join(silver_root, stream), ["date", "arrived"])
+
+
+FILE_REPORT_SCHEMA = "file_id bigint, stream string, outcome string, records bigint, broken bigint"
+
+
+def stored_file_report(spark: SparkSession, silver_root: str) -> DataFrame:
+    """How reading each landed file went."""
+    return spark.read.schema(FILE_REPORT_SCHEMA).parquet(os.path.join(silver_root, "file_report")).select(
+        *[c.split()[0] for c in FILE_REPORT_SCHEMA.split(", ")])
+
+
+def landed_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landing files into Silver and report for each whether it was complete."""
+    out = job_folder(spark, "landed_files")
+    load_landed_files(spark, read_table(spark, tables_dir, "lake_files"), out)
+    return stored_file_report(spark, out)
 
 
 def landed_counts(spark: SparkSession, silver_root: str) -> DataFrame:
@@ -258,6 +288,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_root: str, run_dat
     messages = read_table(spark, tables_dir, "sensor_messages")
     silver = load_sensor_silver(spark, batches.where(arrived_on(F.col("arrived_at"), run_dates)),
                                 os.path.join(out_root, "silver", "sensor_readings"))
+    newest_asked = max(run_dates)
     # Readings come up to days late: every date that the new arrivals touch is reported anew.
     came = messages.where(arrived_on(F.col("received_at"), run_dates))
     event_day = F.date_format(event_time(F.col("timestamp"), F.col("received_at")), "yyyy-MM-dd")
@@ -291,9 +322,9 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_root: str, run_dat
         counts.append(spark.read.schema(dated.schema).parquet(os.path.join(out_root, "gold", name)).groupBy(
             F.col("date").cast("string").alias("date")).count().withColumn("section", F.lit(name)))
     # Successive merges d1 < d2 < ... end in the same table as one merge at the
-    # last date, so a catch-up over many dates merges once.
-    last = max(run_dates)
-    merge_trend(spark, results.where(F.col("date") <= last), os.path.join(out_root, "gold", "trends"), last)
+    # last date, so a catch-up over many dates merges once. A wrong device clock
+    # can touch any date, so the window ends at the newest date that was asked for.
+    merge_trend(spark, results.where(F.col("date") <= newest_asked), os.path.join(out_root, "gold", "trends"), newest_asked)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

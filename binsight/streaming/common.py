@@ -4,8 +4,9 @@ and run helpers."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,31 +42,41 @@ def with_arrival_partitions(df: DataFrame, ts: str) -> DataFrame:
                      F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"))
 
 
+def _number(parts: list[str]) -> Column:
+    """Arrival partitions as one number, such as 20260301 for a day."""
+    return reduce(lambda number, part: number * 100 + F.col(part), parts[1:], F.col(parts[0]))
+
+
 def new_messages(batch: DataFrame, batch_id: int, landed_path: str) -> DataFrame:
     """The messages of a micro-batch that no earlier batch brought, once each.
 
-    ``landed_path`` holds what earlier batches landed, by arrival hour and
-    batch. Copies of a message share their arrival time, so only the hours that
-    this batch touches are read, however late its files came. A batch that is
-    run again does not see its own first try.
+    ``landed_path`` holds what earlier batches landed, by arrival hour or day
+    and batch. Copies of a message share their arrival time, so only the hours
+    that this batch touches are read, however late its files came. A batch that
+    is run again does not see its own first try.
     """
     fresh = with_arrival_partitions(batch.dropDuplicates(["message_id"]), "received_at")
     if not path_exists(batch.sparkSession, landed_path):
         return fresh
+    # As plain numbers, the batch's days and hours select partitions before anything is read.
+    day, hour = _number(ARRIVAL_PARTITIONS[:3]), _number(ARRIVAL_PARTITIONS)
+    hours = [r[0] for r in with_arrival_partitions(batch.select("received_at"), "received_at").select(hour).distinct().collect()]
     landed = batch.sparkSession.read.schema(
         "message_id bigint, year int, month int, day int, hour int, batch bigint").parquet(landed_path)
-    hours = fresh.select(*ARRIVAL_PARTITIONS).distinct()
-    earlier = landed.where(F.col("batch") != batch_id).join(hours, ARRIVAL_PARTITIONS, "left_semi")
+    earlier = landed.where((F.col("batch") != batch_id) & day.isin(list({h // 100 for h in hours})) & hour.isin(hours))
     return fresh.join(earlier.select("message_id"), "message_id", "left_anti")
 
 
-def land(rows: DataFrame, batch_id: int, path: str, spread_by: str, tasks: int = 8) -> None:
+def remember(messages: DataFrame, batch_id: int, path: str) -> None:
+    """Keep the ids of ``messages`` for ``new_messages``, by arrival day."""
+    land(messages.select("message_id", *ARRIVAL_PARTITIONS), batch_id, path, ARRIVAL_PARTITIONS[:3])
+
+
+def land(rows: DataFrame, batch_id: int, path: str, by: list[str] = ARRIVAL_PARTITIONS) -> None:
     """Write a micro-batch by arrival hour and batch; writing it again replaces it.
 
-    An hour's rows are dealt over ``tasks`` tasks, so that a batch of one hour
-    is not written by one.
+    Rows are rebalanced: a task writes many small hours, and a large hour is
+    written by many tasks.
     """
-    part = F.pmod(F.xxhash64(spread_by), F.lit(tasks))
-    (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).repartition(*ARRIVAL_PARTITIONS, part)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*ARRIVAL_PARTITIONS, "batch").parquet(path))
+    (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", *by)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(path))

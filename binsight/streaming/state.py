@@ -1,12 +1,10 @@
 """Keyed container state maintained from streams.
 
 Each micro-batch is reduced natively to one change row per key (partial
-aggregation absorbs a flooding sensor) and written to a change log under the
-batch id with overwrite, so a replayed batch after a failure rewrites the same
-files instead of adding to them. The current state is the stored table merged
-with the change log by the same associative "latest wins" reduction, so the
-outcome does not depend on how the input was cut into micro-batches and
-equals a batch run over the same rows.
+aggregation absorbs a flooding sensor) and merged into a stored table with one
+row per container. Merging is "latest wins", so the outcome does not depend on
+how the input was cut into micro-batches and equals a batch run over the same
+rows; a batch that is run again after a failure starts from the same state.
 """
 
 from __future__ import annotations
@@ -19,7 +17,8 @@ from pyspark.sql import functions as F
 from binsight.functions import domain as dm
 from binsight.functions.timeparse import event_time, iso_instant
 from binsight.session import path_exists
-from binsight.streaming.common import land, new_messages, run_to_end, stream_table
+from binsight.streaming.common import new_messages, remember, run_to_end, stream_table
+from binsight.streaming.versioned import VersionedTable
 
 RETENTION_DAYS = 30
 
@@ -84,8 +83,8 @@ def merge_reading_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_reading_state(containers: DataFrame, changes: DataFrame) -> DataFrame:
-    c = merge_reading_changes(changes)
-    out = containers.join(c, "container_id", "left")
+    """``containers`` with the merged ``changes``, which have at most one row per container."""
+    out = containers.join(changes, "container_id", "left")
     fill = F.round(F.col("last.fill_level"), 1)
     has = F.col("last").isNotNull()
 
@@ -105,18 +104,20 @@ def apply_reading_state(containers: DataFrame, changes: DataFrame) -> DataFrame:
 
 def start_state_upsert(spark: SparkSession, source_dir: str, containers: DataFrame, out_dir: str,
                        available_now: bool = True, interval: str = "10 seconds"):
-    """Stream sensor messages into the container state change log; invalid and
+    """Stream sensor messages into the container state table; invalid and
     unknown-container messages go to the quarantine folder."""
     messages = stream_table(spark, source_dir, "sensor_messages")
-    log, quarantine, seen = (os.path.join(out_dir, n) for n in ("changes", "quarantine", "seen"))
+    quarantine, seen = (os.path.join(out_dir, n) for n in ("quarantine", "seen"))
+    state = reading_state(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Three sinks read the same new messages: keep them once instead of finding them again.
         fresh = new_messages(batch, batch_id, seen).persist()
         once = fresh.select(*batch.columns)
-        _write_batch(reading_changes(reading_events(once, containers)), log, batch_id)
+        changes = reading_changes(reading_events(once, containers))
+        state.replace(batch_id, lambda before: merge_reading_changes(before.unionByName(changes)))
         _write_batch(quarantine_messages(once, containers), quarantine, batch_id)
-        land(fresh.select("message_id", "year", "month", "day", "hour"), batch_id, seen, "message_id")
+        remember(fresh, batch_id, seen)
         fresh.unpersist()
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
@@ -124,8 +125,12 @@ def start_state_upsert(spark: SparkSession, source_dir: str, containers: DataFra
     return writer.start()
 
 
+def reading_state(spark: SparkSession, out_dir: str) -> VersionedTable:
+    return VersionedTable(spark, os.path.join(out_dir, "state"), CHANGE_SCHEMA)
+
+
 def container_state(spark: SparkSession, containers: DataFrame, out_dir: str) -> DataFrame:
-    return apply_reading_state(containers, _read_log(spark, os.path.join(out_dir, "changes"), CHANGE_SCHEMA))
+    return apply_reading_state(containers, reading_state(spark, out_dir).read())
 
 
 def run_state_upsert(spark: SparkSession, source_dir: str, containers: DataFrame, out_dir: str) -> DataFrame:
@@ -145,7 +150,8 @@ def series_changes(events: DataFrame) -> DataFrame:
         F.max(F.struct("received_at", "message_id", "fill_level")).alias("w"))
 
 
-def series_table(changes: DataFrame, as_of: Column | None = None) -> DataFrame:
+def series_table(changes: DataFrame, as_of: Column) -> DataFrame:
+    """The series without the rows that have expired at ``as_of``."""
     rows = changes.groupBy("container_id", "event_ts").agg(F.max("w").alias("w"))
     out = rows.select(
         "container_id", F.col("event_ts").alias("event_time"),
@@ -153,18 +159,17 @@ def series_table(changes: DataFrame, as_of: Column | None = None) -> DataFrame:
         dm.priority(F.round(F.col("w.fill_level"), 1)).alias("priority"),
         F.col("w.message_id").alias("message_id"), F.col("w.received_at").alias("received_at"),
         (F.col("w.received_at") + F.make_interval(days=F.lit(RETENTION_DAYS))).alias("expires_at"))
-    if as_of is None:
-        as_of = changes.select(F.max("w.received_at")).scalar()
     return out.where(F.col("expires_at") > as_of)
 
 
 def start_series_append(spark: SparkSession, source_dir: str, containers: DataFrame, out_dir: str,
                         available_now: bool = True, interval: str = "10 seconds"):
     messages = stream_table(spark, source_dir, "sensor_messages")
-    log = os.path.join(out_dir, "changes")
+    log, arrivals = os.path.join(out_dir, "changes"), os.path.join(out_dir, "arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(series_changes(reading_events(batch, containers)), log, batch_id)
+        _write_batch(batch.agg(F.max("received_at").alias("latest")), arrivals, batch_id)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -173,7 +178,10 @@ def start_series_append(spark: SparkSession, source_dir: str, containers: DataFr
 
 def run_series_append(spark: SparkSession, source_dir: str, containers: DataFrame, out_dir: str,
                       as_of: Column | None = None) -> DataFrame:
+    """The series at ``as_of``, by default the latest arrival of any message, valid or not."""
     run_to_end(start_series_append(spark, source_dir, containers, out_dir))
+    if as_of is None:
+        as_of = _read_log(spark, os.path.join(out_dir, "arrivals"), "latest timestamp").select(F.max("latest")).scalar()
     return series_table(_read_log(spark, os.path.join(out_dir, "changes"), SERIES_SCHEMA), as_of)
 
 
@@ -181,7 +189,8 @@ def run_series_append(spark: SparkSession, source_dir: str, containers: DataFram
 
 EVENT_SCHEMA = ("container_id string, last struct<t:timestamp,kind:int,received_at:timestamp,id:bigint,"
                 "fill_level:double>, emptied timestamp")
-READING, EMPTIED = 1, 0
+#: Of two events at one time, the emptying counts.
+READING, EMPTIED = 0, 1
 
 
 def unified_events(messages: DataFrame, actions: DataFrame, containers: DataFrame) -> DataFrame:
@@ -206,9 +215,17 @@ def event_changes(events: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kind") == EMPTIED, F.col("t"))).alias("emptied"))
 
 
+def merge_event_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("container_id").agg(F.max("last").alias("last"), F.max("emptied").alias("emptied"))
+
+
+def event_state(spark: SparkSession, out_dir: str) -> VersionedTable:
+    return VersionedTable(spark, os.path.join(out_dir, "state"), EVENT_SCHEMA)
+
+
 def operational_state(containers: DataFrame, changes: DataFrame) -> DataFrame:
-    c = changes.groupBy("container_id").agg(F.max("last").alias("last"), F.max("emptied").alias("emptied"))
-    out = containers.join(c, "container_id", "left")
+    """``containers`` with the merged ``changes``, which have at most one row per container."""
+    out = containers.join(changes, "container_id", "left")
     has = F.col("last").isNotNull()
     reading = F.col("last.kind") == READING
     fill = F.when(reading, F.round(F.col("last.fill_level"), 1)).otherwise(F.lit(0.0))
@@ -233,13 +250,14 @@ def start_operational_stream(spark: SparkSession, source_dir: str, containers: D
         F.lit("action").alias("_src"), F.lit(None).cast("bigint").alias("message_id"), "received_at",
         "container_id", F.lit(None).cast("string").alias("timestamp"),
         F.lit(None).cast("double").alias("fill_level"), "action_id", "action"))
-    log, quarantine = os.path.join(out_dir, "changes"), os.path.join(out_dir, "quarantine")
+    state, quarantine = event_state(spark, out_dir), os.path.join(out_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         msgs = batch.where(F.col("_src") == "reading").drop("_src", "action_id", "action")
         acts = batch.where(F.col("_src") == "action").select("action_id", "received_at", "container_id", "action")
-        _write_batch(event_changes(unified_events(msgs, acts, containers)), log, batch_id)
+        changes = event_changes(unified_events(msgs, acts, containers))
+        state.replace(batch_id, lambda before: merge_event_changes(before.unionByName(changes)))
         known = _known(containers).withColumnRenamed("container_id", "_k")
         bad_acts = acts.join(known, acts["container_id"] == known["_k"], "left").where(
             (F.coalesce(F.col("action"), F.lit("")) != "container_emptied") | F.col("_k").isNull()).drop("_k")
@@ -258,4 +276,4 @@ def start_operational_stream(spark: SparkSession, source_dir: str, containers: D
 
 def run_operational_stream(spark: SparkSession, source_dir: str, containers: DataFrame, out_dir: str) -> DataFrame:
     run_to_end(start_operational_stream(spark, source_dir, containers, out_dir))
-    return operational_state(containers, _read_log(spark, os.path.join(out_dir, "changes"), EVENT_SCHEMA))
+    return operational_state(containers, event_state(spark, out_dir).read())
