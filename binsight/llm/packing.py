@@ -13,8 +13,10 @@ places of their class by rank.
 from __future__ import annotations
 
 import os
+import re
 import sys
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -35,17 +37,21 @@ TOLERANCE = 0.002
 TURNS = 10
 #: Weight of the best prices so far against those of the present patterns.
 STEADINESS = 0.8
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers. A task of some million words has about half a million distinct ones.
+REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit integers, remembering words.
 
     The tokenizer treats white space as a border and nothing else of it, so a
-    text's ids are those of its words in a row. Most words come again.
+    text's ids are those of its words in a row. Most words come again, most of
+    all without the punctuation behind them, which never shares an id with a
+    letter or digit.
     """
 
+    behind_word = re.compile(r"(?<=[^\W_])([.,;:!?])(?=[ \n])")
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -55,10 +61,11 @@ class WordTokenizer:
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [self.behind_word.sub(r" \1", t).replace("\n", " ").split(" ") for t in texts]
         new = list({w for words in split for w in words if w not in self.known})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        ids = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        joined, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), [*accumulate(4 * len(i) for i in ids)]
+        self.known.update(zip(new, map(joined.__getitem__, map(slice, [0, *ends], ends))))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -198,8 +205,14 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The pieces of all ``documents``, with their ids, in packed sequences."""
-    return assign_sequences(stored(tokenized_pieces(documents, tokenizer), "packed-pieces"))
+    """The pieces of all ``documents``, with their ids, in packed sequences.
+
+    Sequences are assigned to the pieces' lengths alone; the ids, which are most
+    of the data, join them once at the end.
+    """
+    pieces = stored(tokenized_pieces(documents, tokenizer).withColumn("piece", F.monotonically_increasing_id()), "packed-pieces")
+    placed = assign_sequences(pieces.drop("ids"))
+    return placed.join(pieces.select("piece", "ids"), "piece").select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
 
 
 def packed_piece_digests(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
