@@ -43,6 +43,8 @@ SIGN_COST, DROP_COST, RUN_COST, GAP_COST = 1.0, 2.5, 0.5, 0.5
 BEGINNINGS = (4, 5, 6)
 #: At least this share of a marker's contexts are in toxic documents.
 MIN_PRECISION = 0.9
+#: Markers are learned from about so many labelled rows at most, chosen by a hash of their text.
+LEARNED_ROWS = 20_000
 #: Tokens whose markers a Python worker remembers.
 REMEMBERED = 500_000
 #: How often chance alone may find a marker in the whole vocabulary.
@@ -156,9 +158,11 @@ def toxic_markers(labelled: DataFrame) -> dict[str, float]:
     Beginnings (``word*``) are judged by the words that are no markers yet.
     """
     labelled = labelled.filter("text is not null and toxic is not null")
-    toxic_share = labelled.agg(F.avg((F.col("toxic") > 0).cast("double"))).first()[0]
+    rows, toxic_share = labelled.agg(F.count("*"), F.avg((F.col("toxic") > 0).cast("double"))).first()
     if not toxic_share or toxic_share == 1:
         return {}
+    if rows > LEARNED_ROWS:
+        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * LEARNED_ROWS / rows))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w)))
     # The context comes first: next to the explode it would be worked out for every word.
@@ -181,7 +185,7 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     Without labelled documents nothing is toxic. Repeated rows score alike.
     """
     session = documents.sparkSession.sparkContext
-    # Both stay small: the model has a number per symbol run, and a marker has a fair share of all toxic documents.
+    # Both stay small: the model has a number per symbol run, and markers come from a bounded number of rows.
     shared = session.broadcast((character_model(documents), toxic_markers(labelled)))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
