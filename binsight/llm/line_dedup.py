@@ -1,10 +1,11 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for one word.
 
 Near copies are found by their deletion neighbourhood. A line's variants are
-the line itself and the line without any one of its words; two lines are within
-one edit (a word added, dropped or exchanged) only if they share a variant.
-Variants are joined as 64-bit keys, the earliest line of each key is compared
-word by word with the others, and later lines go.
+the line itself and the line without any one of its words. Two lines are within
+one edit if they lack a word each in the same place and are equal otherwise (a
+word was exchanged), or if one line equals the other without a word (it was
+added or dropped). Equal variants are joined by their keys, the edit to the
+earliest line is verified word by word, and later lines go.
 
 Writing a variant per word of the whole corpus would cost many times the
 corpus. One edit leaves the first or the last part of a line as it was, so a
@@ -95,25 +96,44 @@ def earlier_near_lines(first: DataFrame, lines: DataFrame) -> DataFrame:
         .select("key", "place", words_of(F.col("line")).alias("words")).withColumn("framed", framed(F.col("words"))),
         "line-candidates",
     )
+    # These keys are quick to work out but don't know the order of words, so only variants that share one get an exact key.
     keyed = candidates.withColumn("whole", whole).select("place", F.explode(variants).alias("v")).select("place", "v.*")
-    leaders = (
-        keyed.groupBy(F.col("key").alias("variant"))
-        .agg(F.min("place").alias("leader"), F.max("place").alias("last"), F.min_by("dropped", "place").alias("leader_dropped"))
-        .filter("leader < last")
-    )
-    pairs = (
-        keyed.join(leaders, F.col("key") == F.col("variant")).filter("place > leader")
-        .select("place", "dropped", "leader", "leader_dropped")
+    repeated = keyed.groupBy(F.col("key").alias("shared")).agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
+    exact = stored(
+        keyed.join(repeated, F.col("key") == F.col("shared"), "left_semi").join(candidates.select("place", "words"), "place")
+        .select("place", "dropped", line_key(without(F.col("words"), F.col("dropped"))).alias("variant")),
+        "line-variants",
     )
+    pairs = earliest_within_one_edit(exact)
     texts = candidates.select("place", "words")
+    left, right = without(F.col("words"), F.col("dropped")), without(F.col("leader_words"), F.col("leader_dropped"))
+    one_edit = (F.col("dropped") == F.col("leader_dropped")) | (F.least("dropped", "leader_dropped") == 0)
     return (
         pairs.join(candidates.select("place", "words", "key"), "place")
         .join(texts.toDF("leader", "leader_words"), "leader")
-        .filter(without(F.col("words"), F.col("dropped")) == without(F.col("leader_words"), F.col("leader_dropped")))
+        .filter(one_edit & (left == right))
         .select("key").distinct()
     )
 
 
+def earliest_within_one_edit(variants: DataFrame) -> DataFrame:
+    """Pairs of each later line with the earliest one of its kind: place, dropped, leader, leader_dropped.
+
+    ``variants`` has place, dropped (0 for the whole line) and variant, equal
+    for equal words. All lines that lack the same place of one variant are one
+    exchanged word apart, so one leader stands for all of them.
+    """
+    shortened = F.col("dropped") > 0
+    exchanged = variants.filter(shortened).groupBy("variant", "dropped").agg(F.min("place").alias("leader")).withColumn("leader_dropped", F.col("dropped"))
+    pairs = [variants.join(exchanged, ["variant", "dropped"])]
+    first = lambda rows: F.min(F.when(rows, F.struct(F.col("place").alias("leader"), F.col("dropped").alias("leader_dropped"))))
+    ends = variants.groupBy("variant").agg(first(~shortened).alias("short"), first(shortened).alias("long")).filter("short is not null and long is not null")
+    for side, others in (("short", shortened), ("long", ~shortened)):
+        pairs.append(variants.filter(others).join(ends.select("variant", f"{side}.*"), "variant"))
+    columns = ["place", "dropped", "leader", "leader_dropped"]
+    return reduce(DataFrame.union, [p.filter("place > leader").select(*columns) for p in pairs])
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, dropped): the 0-based numbers of the lines that go, for documents that lose any.
 
