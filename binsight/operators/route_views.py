@@ -334,19 +334,6 @@ def route_polyline_markers(routes: DataFrame, spacing_m: float = MARKER_SPACING_
     return seg.select("route_id", "marker_no", at.alias("distance_m"), *_interpolate(seg, at))
 
 
-def point_at_distance(routes: DataFrame, distance_m: float) -> DataFrame:
-    """Position along each route's line at ``distance_m`` from its start
-    (clamped to the line's end)."""
-    seg = line_segments(routes)
-    total = Window.partitionBy("route_id")
-    seg = seg.withColumn("_total", F.sum("len_m").over(total))
-    at = F.least(F.lit(float(distance_m)), F.col("_total"))
-    hit = seg.where((F.col("start_m") <= at) & (at <= F.col("start_m") + F.col("len_m")))
-    w = Window.partitionBy("route_id").orderBy("i")
-    hit = hit.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    return hit.select("route_id", at.alias("distance_m"), *_interpolate(hit, at))
-
-
 def line_point_markers(routes: DataFrame, spacing_m: float = MARKER_SPACING_M) -> DataFrame:
     """Direction markers on points of each route's drawn line, at least
     ``spacing_m`` metres along the line from the marker before."""
