@@ -50,18 +50,18 @@ def active_routes_comparison(routes: DataFrame) -> DataFrame:
         F.max("baseline_duration_s").alias("baseline_duration_s"),
         F.sum(F.size("stops")).cast("bigint").alias("stops"),
         F.max("baseline_stops").cast("bigint").alias("baseline_stops"),
-    )
+    ).withColumn("stops_skipped", F.col("baseline_stops") - F.col("stops"))
     total = per.agg(F.lit("__all__").alias("circuit_id"),
                     *[F.sum(c).cast("bigint").alias(c) for c in
                       ("routes", "optimized_distance_m", "baseline_distance_m", "optimized_duration_s",
-                       "baseline_duration_s", "stops", "baseline_stops")])
+                       "baseline_duration_s", "stops", "baseline_stops", "stops_skipped")])
     both = per.unionByName(total)
     return both.select(
         "circuit_id", "routes", "optimized_distance_m", "baseline_distance_m", "optimized_duration_s",
         "baseline_duration_s", "stops", "baseline_stops",
         pct_change(F.col("baseline_distance_m"), F.col("optimized_distance_m")).alias("distance_pct"),
         pct_change(F.col("baseline_duration_s"), F.col("optimized_duration_s")).alias("duration_pct"),
-        (F.col("baseline_stops") - F.col("stops")).alias("stops_skipped"))
+        "stops_skipped")
 
 
 def circuit_route_totals(routes: DataFrame) -> DataFrame:
