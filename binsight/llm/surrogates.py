@@ -3,7 +3,8 @@
 Every mention found in a text gets the surrogate of its entity, so a person or
 an address keeps one surrogate through the whole corpus. Surrogates come from a
 keyed hash. They are checked against each other and against the real entities;
-the later of two that meet draws again until all are distinct.
+the later of two that meet draws again, from longer texts each time, until all
+are distinct.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "number": r"(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+    "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\w+])\+(?=(?:[ .-]?\d){8})\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
              r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-]*\d)",
     "name": rf"(?<=\b(?:{_TITLE('fm')})\.? ){_NAME}(?: (?!(?:{_TITLE('fm')})\b){_NAME})*+",
 }
@@ -44,6 +45,8 @@ SYLLABLES = {
     "cyrillic": "ба де фи го ла ме ни ро са те ви зо ка ле ми но",
     "greek": "βα δε φι γο λα με νι ρο σα τε βι ζο κα λε μι νο",
 }
+#: Turns in which an IP address gets one of four numbers.
+IPV4_TURNS = 8
 ENDINGS = {"latin": ("na", "n"), "cyrillic": ("на", "н"), "greek": ("να", "ν")}
 
 
@@ -78,7 +81,11 @@ def _digits(entity: Column, key: str, turn: int) -> Column:
 
 
 def surrogate(kind: Column, gender: Column, entity: Column, key: str, turn: int) -> Column:
-    """A candidate of the entity's type: names keep gender and script, all others their form."""
+    """A candidate of the entity's type: names keep gender and script, all others their form.
+
+    Short texts have few forms, all of which a large corpus may hold. Each turn
+    therefore adds a character, or draws addresses from a wider range.
+    """
     digits = _digits(entity, key, turn)
     hexadecimal = lambda i: F.conv(F.substring(digits, i * 2 % 255 + 1, 2), 16, 10).cast("int")
     drawn = lambda letters, i: F.substring(F.lit(letters), hexadecimal(i) % len(letters) + 1, F.lit(1))
@@ -98,11 +105,13 @@ def surrogate(kind: Column, gender: Column, entity: Column, key: str, turn: int)
     # The reserved domain keeps mail from reaching anyone; eight more characters keep short addresses apart.
     email = F.concat(form(F.substring_index(entity, "@", 1)), F.lit("."), F.substring(digits, 1, 8 + turn), F.lit("@example.com"))
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (hexadecimal(i) % 254 + 1).cast("string")), ".")
+    # The range that is kept for documentation.
+    groups = F.concat(F.lit("2001:db8:"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: F.substring(digits, i * 4 + 1, F.lit(4))), ":"))
+    more = F.translate(F.substring(digits, 1, turn), "abcdef", "012345")
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)|^[A-Z]{2}(?=\d\d)", 0)
-    return (F.when(kind == "name", name).when(kind == "email", email).when(kind == "ip", octets)
-            .when(kind.isin("phone", "iban"), F.concat(country, form(F.expr("substring(entity, length(regexp_extract(entity, '^\\\\+\\\\d{1,3}(?=\\\\D)|^[A-Z]{2}(?=\\\\d\\\\d)', 0)) + 1)"))))
-            # Short secrets have few forms, so each turn adds a character.
-            .when(kind == "secret", F.concat(form(entity), F.substring(digits, 1, turn))).otherwise(form(entity)))
+    return (F.when(kind == "name", name).when(kind == "email", email).when(kind == "ip", octets if turn < IPV4_TURNS else groups)
+            .when(kind.isin("phone", "iban"), F.concat(country, form(F.expr("substring(entity, length(regexp_extract(entity, '^\\\\+\\\\d{1,3}(?=\\\\D)|^[A-Z]{2}(?=\\\\d\\\\d)', 0)) + 1)")), more))
+            .when(kind == "secret", F.concat(form(entity), F.substring(digits, 1, turn))).otherwise(F.concat(form(entity), more)))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:

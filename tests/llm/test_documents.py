@@ -87,6 +87,12 @@ def test_mix_reaches_its_targets(spark):
     by_source = got.groupby("source_size").agg({"taken": "sum", "target": "first"})
     assert (abs(by_source.taken - by_source.target) <= 1).all()
     assert abs(by_source.target.sum() - got["size"].sum()) < 1e-6
+    assert (got.first_slot.notna() == (got.taken > 0)).all()
+    # Any stretch of the schedule holds each source in about its share of the whole.
+    slots = source_mix.mix_sources(docs, block_words=50)[1].select("slot", "source_no").distinct().toPandas()
+    whole = slots.source_no.value_counts(normalize=True)
+    for _, stretch in slots.groupby(slots.slot // 100):
+        assert len(stretch) < 100 or (abs(stretch.source_no.value_counts(normalize=True) - whole) < 0.05).all()
     assert source_mix.words_taken(docs).exceptAll(source_mix.words_taken(docs.repartition(7))).count() == 0
 
 
@@ -162,6 +168,21 @@ def test_secrets_go_whole_in_any_case(spark):
     assert " ok" in got and " end" in got and "API_KEY=" in got
 
 
+def test_surrogates_end_where_all_short_forms_are_taken(spark):
+    # Every number and address of these forms is in use, as made up for the test.
+    taken = [("phone", "", f"+1 {i}{j}") for i in range(10) for j in range(10)] + [("number", "", str(i)) for i in range(10)] + [("iban", "", f"AB{i:02}") for i in range(100)]
+    got = surrogates.distinct_surrogates(spark.createDataFrame(taken, "kind string, gender string, entity string"), "key").collect()
+    given = {r.surrogate for r in got}
+    assert len(got) == len(given) == len(taken) and not given & {t[2] for t in taken}
+    assert all(r.surrogate.startswith(r.entity[:2]) for r in got if r.kind != "number")
+
+
+def test_short_numbers_after_a_plus_are_no_phone_numbers(spark):
+    texts = ["up by +12500 to +598 99 123 456"]
+    got = surrogates.replace_personal_data(documents(spark, texts), "key").first()
+    assert got.replaced == 1 and re.fullmatch(r"up by \+12500 to \+598 \d\d \d{3} \d{3}", got.text) and got.text != texts[0]
+
+
 def test_names_keep_their_surrogate_without_a_title(spark):
     # The person is made up for the test.
     docs = documents(spark, ["Mr John Paul Smith called. Smith said Smith's car, John's, is red. Smithson left."])
@@ -175,3 +196,9 @@ def test_repeated_lines_without_blanks_go(spark):
     texts = ["今天天气很好我们去公园散步\nSubscribe now\n- \n1", "今天天气很好我们去公园散步\nnew\n- \n1", "Subscribe  now\n今天天气很差"]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
     assert got == {0: texts[0], 1: "new\n- \n1", 2: "今天天气很差"}
+
+
+def test_late_turns_draw_addresses_from_a_wider_range(spark):
+    row = spark.createDataFrame([("ip", "", "10.0.0.1")], "kind string, gender string, entity string")
+    drawn = [row.select(surrogates.surrogate(F.col("kind"), F.col("gender"), F.col("entity"), "key", turn)).first()[0] for turn in (0, surrogates.IPV4_TURNS)]
+    assert re.fullmatch(r"(\d{1,3}\.){3}\d{1,3}", drawn[0]) and re.fullmatch(r"2001:db8(:[0-9a-f]{4}){6}", drawn[1])
