@@ -134,12 +134,13 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_re
 
 
 def words_taken(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, size, source_size, target and taken (words that the mix takes, repeats counted)."""
+    """Per document: doc_id, size, source_size, target, taken (words that the mix takes, repeats counted) and
+    first_slot, the place in the schedule at which it is first read; null if it never is."""
     placed, scheduled = mix_sources(documents)
-    taken = scheduled.groupBy("source_no", "stream_start").agg(F.sum("words").alias("taken"))
+    taken = scheduled.groupBy("source_no", "stream_start").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     sized = placed.filter("size > 0").join(taken, ["source_no", "stream_start"], "left")
-    columns = ["doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")]
-    return sized.select(*columns).unionByName(placed.filter("size = 0").withColumn("taken", F.lit(0)).select(*columns))
+    columns = ["doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"]
+    return sized.select(*columns).unionByName(placed.filter("size = 0").withColumns({"taken": F.lit(0), "first_slot": F.lit(None).cast("long")}).select(*columns))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
