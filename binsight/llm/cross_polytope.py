@@ -30,8 +30,9 @@ KEY_VECTORS = 4096
 GROUP_VECTORS, GROUP_QUERIES = 8192, 2048
 #: Queries, and pairs of vectors, that are worked out at once.
 QUERIES, PAIRS = 128, 16384
-#: Decimals of a cosine that do not depend on rounding.
+#: Decimals of a cosine that do not depend on rounding; vectors rank by these.
 DIGITS = 12
+RANKED_BY = f"round(score, {DIGITS})"
 SEED = 7
 
 
@@ -124,7 +125,7 @@ def compared_by_key(base: DataFrame, probed: DataFrame, k: int) -> DataFrame:
 
 def best_found(found: DataFrame, k: int) -> DataFrame:
     """The k best vectors of each query, each once."""
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
+    best = Window.partitionBy("query").orderBy(F.expr(RANKED_BY).desc(), "vec")
     found = found.groupBy("query", "vec").agg(F.max("score").alias("score"))
     return found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k).drop("place")
 
@@ -134,7 +135,7 @@ def cosine_neighbours(embeddings: DataFrame, k: int = 5, tables: int = TABLES, p
 
     Queries are the rows whose vec_id is a multiple of QUERY_EVERY; every row but
     the query's own can be found. Returns query_id, rank, vec_id and score, the
-    cosine to DIGITS decimals; ties go to the smaller vec_id. Vectors that are
+    cosine; those that agree in DIGITS decimals tie, and ties go to the smaller vec_id. Vectors that are
     null or zero, or hold a null or an infinite component, take no part. Copies
     of a vector are found together. All vectors have the same length. A query
     gets fewer than k rows only if there are no more.
@@ -170,13 +171,13 @@ def cosine_neighbours(embeddings: DataFrame, k: int = 5, tables: int = TABLES, p
             filled[table, key] = n
         further = compared_by_key(base, hashed(short, "query", tables, lambda x, table: filled_keys(x, table, filled, keep)), keep)
         found = best_found(found.union(further), keep)
-    return nearest_ids(found, copies, queries.select("query_id", "query"), k)
+    return nearest_ids(found, copies, queries.select("query_id", "query"), k, RANKED_BY)
 
 
 def best_cosines(query: np.ndarray, asked: np.ndarray, vec: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """The k best cosines of each query, each computed the same way wherever the pair is met; ties go to the smaller vec.
 
-    Cosines are rounded, so that vectors of one direction tie whatever their lengths.
+    They are ranked by DIGITS decimals, so that vectors of one direction tie whatever their lengths.
     """
     lengths = lambda x: np.sqrt((x * x).sum(1))
     long, far = lengths(asked), lengths(vectors)
@@ -188,8 +189,8 @@ def best_cosines(query: np.ndarray, asked: np.ndarray, vec: np.ndarray, vectors:
         i, j = np.nonzero(scores >= last - 2 * 10.0**-DIGITS)
         i += start
         exact = np.concatenate([(asked[i[at : at + PAIRS]] * vectors[j[at : at + PAIRS]]).sum(1) for at in range(0, len(i), PAIRS)])
-        exact = np.round(exact / (long[i] * far[j]), DIGITS)
-        order = np.lexsort((vec[j], -exact, i))
+        exact /= long[i] * far[j]
+        order = np.lexsort((vec[j], -np.round(exact, DIGITS), i))
         i, j, exact = i[order], j[order], exact[order]
         kept = np.arange(len(i)) - np.searchsorted(i, i) < k
         best.append(pd.DataFrame({"query": query[i[kept]], "vec": vec[j[kept]], "score": exact[kept]}))

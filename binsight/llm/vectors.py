@@ -29,12 +29,13 @@ def distinct_vectors(rows: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     return named.filter("copy = 1").select("vec", "vector"), named.select("vec", "vec_id")
 
 
-def nearest_ids(found: DataFrame, copies: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def nearest_ids(found: DataFrame, copies: DataFrame, queries: DataFrame, k: int, by: str = "score") -> DataFrame:
     """The k best rows per query from ``found`` (query, vec, score), with copies, without the query itself.
 
+    ``by`` is what ranks them, highest first; ties go to the smaller vec_id.
     ``queries`` has query_id and query, the id its vector goes by.
     """
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.expr(by).desc(), "vec_id")
     return (
         queries.join(found, "query").join(copies, "vec").filter("vec_id <> query_id")
         .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
