@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from binsight.llm.shared import running_total, stored
+from binsight.llm.shared import stored
 from binsight.llm.vectors import QUERY_EVERY, distinct_vectors, nearest_ids, usable
 from binsight.session import ship_by_value
 
@@ -52,12 +52,20 @@ def main_axes(vectors: DataFrame) -> np.ndarray:
 
 
 def in_blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Blocks of ``size`` rows (name, vector, floor) by falling length: block, longest, and the rows' columns as arrays."""
+    """Blocks of some ``size`` rows (name, vector, floor) by falling length: block, longest, and the rows' columns as arrays.
+
+    Lengths that differ by under one percent form a range. Small ranges share a
+    block, and a large one is dealt over several by hash, also where all its
+    vectors have one length.
+    """
     rows = rows.withColumn("length", F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x))
-    # Neighbouring lengths share a range, so that ranks are counted in many tasks.
-    ranges = F.floor(F.log2(F.col("length") + 1) * -64).cast("long")
-    placed = running_total(rows.withColumn("all", F.lit(0)), "all", [F.desc("length"), name], F.lit(1), "place", block=ranges)
-    blocks = placed.groupBy(F.expr(f"place div {size}").alias("block")).agg(
+    rows = rows.withColumn("range", F.floor(F.log2(F.col("length") + 1) * -64).cast("int"))
+    # A length is a long, so there are at most 64 * 63 ranges.
+    longer = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("range").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(longer), F.lit(0)))
+    ranges = ranges.select("range", F.expr(f"(n - 1) div {size} + 1").alias("parts"), F.expr(f"before div {size}").alias("first"))
+    part = F.pmod(F.xxhash64(name), F.col("parts"))
+    blocks = rows.join(F.broadcast(ranges), "range").groupBy((F.col("first") + part).alias("block")).agg(
         F.sqrt(F.max("length").cast("double")).alias("longest"), F.min("floor").alias("lowest_floor"),
         F.collect_list(F.struct(F.col(name).alias("id"), "floor", "vector")).alias("rows"))
     return blocks.select("block", "longest", "lowest_floor", F.col("rows.id").alias("ids"), F.col("rows.floor").alias("floors"),

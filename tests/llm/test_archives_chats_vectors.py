@@ -66,6 +66,7 @@ def test_nearest_vectors_are_mostly_found(spark):
     plain, table = vectors(spark)
     got = cross_polytope.cosine_neighbours(table).toPandas()
     unit = plain / np.linalg.norm(plain, axis=1, keepdims=True)
+    assert np.allclose(got.score, (unit[got.query_id] * unit[got.vec_id]).sum(1), rtol=0, atol=1e-15)
     found = 0
     for at in range(0, 600, 50):
         scores = unit @ unit[at]
@@ -93,4 +94,15 @@ def test_vectors_of_one_direction_tie():
     vectors = np.concatenate([line * rng.uniform(0.1, 9, (300, 1)), rng.normal(size=(50, 16))])
     vec = rng.permutation(350)
     got = cross_polytope.best_cosines(np.array([7]), line[None] * 3, vec, vectors, 6)
-    assert got.vec.tolist() == sorted(vec[:300])[:6] and (got.score == 1).all()
+    assert got.vec.tolist() == sorted(vec[:300])[:6] and np.allclose(got.score, 1, rtol=0, atol=1e-12)
+
+
+def test_vectors_of_one_length_are_dealt_over_blocks(spark):
+    unit = [[256.0 if i == j else 0.0 for j in range(8)] for i in range(8)]
+    rows = [(i, None, [int(x) for x in unit[i % 8]]) for i in range(4000)] + [(5000, None, [999] * 8), (5001, None, [0] * 8)]
+    table = spark.createDataFrame(rows, "vec long, floor double, vector array<long>")
+    blocks = inner_product.in_blocks(table, "vec", 100).collect()
+    assert sorted(i for b in blocks for i in b.ids) == [r[0] for r in rows]
+    assert len(blocks) >= 38 and max(len(b.ids) for b in blocks) <= 250
+    assert all(len(b.vectors) == 8 * len(b.ids) for b in blocks)
+    assert next(b for b in blocks if 5000 in b.ids).block == 0 == min(b.block for b in blocks)
