@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from binsight.operators import fill_reports as fr
 from binsight.operators.readings import PARTIAL_SUMS, merged_sums, partial_sums, statistics, with_dimension
@@ -24,12 +25,13 @@ def _partials(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(f"container_id string, {PARTIAL_SUMS}, date string, arrived string").parquet(os.path.join(root, "day_partials"))
 
 
-def refresh_day_reports(spark: SparkSession, files: DataFrame, containers: DataFrame, root: str) -> None:
+def refresh_day_reports(spark: SparkSession, files: DataFrame, containers: DataFrame, root: str) -> dict[str, T.StructType]:
     """Load the landing ``files`` of whole arrival days and report every date they touch anew.
 
     Below ``root``, ``reports/<name>`` holds each report by date and
     ``reports/revisions`` how every arrival day changed a date's summary.
     Loading a day again replaces what it brought; days can come in any order.
+    Returns the columns of each report.
     """
     load_landed_files(spark, files, root)
     days = [r[0] for r in files.select(F.date_format("arrived_at", "yyyy-MM-dd")).distinct().collect()]
@@ -49,6 +51,7 @@ def refresh_day_reports(spark: SparkSession, files: DataFrame, containers: DataF
     }
     for name, report in reports.items():
         write_partitioned(report, os.path.join(root, "reports", name), ["date"])
+    return {name: report.schema for name, report in reports.items()}
 
 
 def summary_revisions(partials: DataFrame) -> DataFrame:

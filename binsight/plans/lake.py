@@ -95,7 +95,7 @@ def landed_route_results(files: DataFrame) -> DataFrame:
 
 
 def route_objects(files: DataFrame) -> DataFrame:
-    return landed_objects(_stream(files, "route-results/"), ["file_id", "arrived"], ROUTE_COLUMNS, one_per_line)
+    return landed_objects(landed_stream(files, "route-results/"), ["file_id", "arrived"], ROUTE_COLUMNS, one_per_line)
 
 
 def typed_routes(objects: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def first_landing(routes: DataFrame) -> DataFrame:
     return routes.groupBy(*ROUTE_COLUMNS).agg(F.min("arrived").alias("arrived"))
 
 
-def _stream(files: DataFrame, prefix: str) -> DataFrame:
+def landed_stream(files: DataFrame, prefix: str) -> DataFrame:
     return files.where(F.col("path").startswith(prefix)).withColumn("arrived", F.date_format("arrived_at", "yyyy-MM-dd"))
 
 
@@ -125,7 +125,7 @@ def load_landed_files(spark: SparkSession, files: DataFrame, silver_root: str) -
     Rows are stored by their own date and arrival day, so late rows join their
     date, loading a day again replaces only what it brought, and days can be
     loaded one by one or together, in any order."""
-    found = {"sensor": landed_objects(_stream(files, "sensor-readings/"), ["file_id", "arrived"], FIELDS), "route": route_objects(files)}
+    found = {"sensor": landed_objects(landed_stream(files, "sensor-readings/"), ["file_id", "arrived"], FIELDS), "route": route_objects(files)}
     for stream, objects in found.items():
         # Files are read once; their outcomes are stored before anything else can fail.
         landing = os.path.join(silver_root, "landing", stream)
@@ -351,12 +351,6 @@ REPORT_SECTIONS = ("summary", "by_circuit", "by_zone", "by_shift", "hourly_patte
                    "route_by_zone", "route_by_shift", "top_improving", "needs_attention", "route_trends")
 
 
-def latest_outputs(spark: SparkSession, out_root: str, section: str) -> DataFrame:
-    """The 'latest' view of a dated Gold section: its newest date partition."""
-    df = spark.read.parquet(os.path.join(out_root, "gold", section))
-    return df.where(F.col("date") == df.select(F.max("date")).scalar())
-
-
 def nightly_analytics_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Nightly run for ``run_date`` (default: the latest date of landed route
     summaries, the last complete operating day of the data)."""

@@ -13,12 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binsight.session import ensure_session_defaults
 
-FLEET_TABLES = (
-    "sensor_messages", "sensor_batches", "containers", "trucks", "routes",
-    "route_results", "driver_actions", "connections", "container_sources",
-    "circuit_sources", "distance_samples", "depots",
-)
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -29,9 +23,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     ensure_session_defaults(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
-
-
-def register_views(spark: SparkSession, tables_dir: str, names=FLEET_TABLES) -> None:
-    """Expose the tables as temporary views for ad-hoc Spark SQL."""
-    for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
