@@ -32,7 +32,7 @@ LINES = 2**40
 
 
 def words_of(line: Column) -> Column:
-    return F.filter(F.split(line, r"\s+"), lambda w: w != "")
+    return F.array_remove(F.split(line, r"\s+"), "")
 
 
 def line_key(words: Column) -> Column:
@@ -79,21 +79,24 @@ def without(words: Column, dropped: Column) -> Column:
     return F.filter(words, lambda _, i: i + 1 != dropped)
 
 
-def earlier_near_lines(first: DataFrame, lines: DataFrame) -> DataFrame:
-    """Keys of the lines that have an earlier line within one edit."""
-    long = lines.filter(F.size("words") >= MIN_WORDS_FOR_EDITS).select("key", "place", "line", "words")
-    parts = long.select("key", F.explode(part_keys(F.col("words"))).alias("part"))
+def earlier_near_lines(places: DataFrame, first: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keys of the lines that have an earlier line within one edit.
+
+    ``places`` has the keys of all lines and their parts, ``first`` where each
+    key comes first, and ``lines`` the text at each place.
+    """
+    parts = places.select("key", F.explode("parts").alias("part"))
     shared = (
         parts.groupBy("part").agg(F.min("key.a").alias("low"), F.max("key.a").alias("high"))
         .filter("low <> high").select("part")
     )
     partners = parts.join(shared, "part").select("key").distinct()
     whole, variants = variant_keys(F.col("framed"))
-    # Only the first occurrence of a line brings its text along.
+    # Only the first occurrence of a line is read again. Rows that share a doc_id can have several lines at one place.
     wanted = first.join(partners, "key").select("key", "place")
     candidates = stored(
-        long.select("key", "place", "line").join(wanted, ["key", "place"]).dropDuplicates(["key"])
-        .select("key", "place", words_of(F.col("line")).alias("words")).withColumn("framed", framed(F.col("words"))),
+        lines.select("place", "line").join(wanted, "place").select("key", "place", words_of(F.col("line")).alias("words"))
+        .filter(F.col("key") == line_key(F.col("words"))).dropDuplicates(["key"]).withColumn("framed", framed(F.col("words"))),
         "line-candidates",
     )
     # These keys are quick to work out but don't know the order of words, so only variants that share one get an exact key.
@@ -142,15 +145,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.coalesce(F.col("doc_id"), F.lit(2**63 - 1)).cast("decimal(20,0)") * F.lit(LINES).cast("decimal(14,0)") + F.col("line_no")
     lines = (
         documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "line_no", place.alias("place"), "line", words_of(F.col("line")).alias("words"))
-        .filter(F.length(F.array_join("words", "")) >= MIN_CHARACTERS)
-        .withColumn("key", line_key(F.col("words")))
+        .filter(F.col("line").rlike(rf"(?:\S\s*+){{{MIN_CHARACTERS}}}"))
+        .select("doc_id", "line_no", place.alias("place"), "line")
+    )
+    words = F.col("words")
+    # Lines are split into words and hashed once.
+    places = stored(
+        lines.withColumn("words", words_of(F.col("line"))).select(
+            "doc_id", "line_no", "place", line_key(words).alias("key"),
+            F.when(F.size(words) >= MIN_WORDS_FOR_EDITS, part_keys(words)).alias("parts")),
+        "line-places",
     )
-    places = stored(lines.select("doc_id", "line_no", "place", "key"), "line-places")
     first = places.groupBy("key").agg(F.min("place").alias("place"))
-    near = earlier_near_lines(first, lines).withColumn("near", F.lit(True))
+    near = earlier_near_lines(places, first, lines).withColumn("near", F.lit(True))
     verdict = first.withColumnRenamed("place", "first_place").join(near, "key", "left")
-    gone = places.join(verdict, "key").filter("place > first_place or near")
+    gone = places.drop("parts").join(verdict, "key").filter("place > first_place or near")
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
 
 
