@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -53,6 +54,20 @@ def test_curve_fit_finds_the_lowest_of_several_valleys():
     assert ((0.01 <= k) & (k <= 5) & (0 <= t0) & (t0 <= 48)).all()
 
 
+def test_curve_fit_costs_less_than_one_look_at_every_grid_point():
+    rng = np.random.default_rng(5)
+    t = np.sort(rng.uniform(0, 24, (120, 7)), axis=1)
+    fill = np.clip(100 / (1 + np.exp(-0.4 * (t - rng.uniform(5, 25, (120, 1))))) + rng.normal(0, 3, t.shape), 0, 100)
+    gk, gt = (np.broadcast_to(x.ravel(), (120, x.size)) for x in np.meshgrid(np.geomspace(0.01, 5, 32), np.linspace(0, 48, 97)))
+
+    def seconds(work):
+        start = time.process_time()
+        work(t, np.ones_like(t), fill, fill * fill)
+        return time.process_time() - start
+
+    assert min(seconds(pr._fit_block) for _ in range(5)) < min(seconds(lambda *stats: pr._sse_block(gk, gt, *stats)) for _ in range(5))
+
+
 def test_each_delivered_file_is_followed_to_the_final_list(spark, scratch_dir):
     inside, outside = "575000,6140000", "500000,6000000"
     bodies = {
