@@ -79,6 +79,22 @@ def without(words: Column, dropped: Column) -> Column:
     return F.filter(words, lambda _, i: i + 1 != dropped)
 
 
+def first_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Place, key and words of the ``wanted`` lines, once per key.
+
+    Rows that share a doc_id can have several lines at one place, so keys are
+    compared as well. They are compared by their differences: as equalities they
+    would be join keys, and sorting for the join would split each line again for
+    every comparison.
+    """
+    own = line_key(F.col("words"))
+    difference = F.col("key.a").bitwiseXOR(own["a"]).bitwiseOR(F.col("key.b").bitwiseXOR(own["b"]))
+    return (
+        lines.select("place", "line").join(wanted, "place").select("key", "place", words_of(F.col("line")).alias("words"))
+        .filter(difference == 0).dropDuplicates(["key"])
+    )
+
+
 def earlier_near_lines(places: DataFrame, first: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys of the lines that have an earlier line within one edit.
 
@@ -92,11 +108,9 @@ def earlier_near_lines(places: DataFrame, first: DataFrame, lines: DataFrame) ->
     )
     partners = parts.join(shared, "part").select("key").distinct()
     whole, variants = variant_keys(F.col("framed"))
-    # Only the first occurrence of a line is read again. Rows that share a doc_id can have several lines at one place.
     wanted = first.join(partners, "key").select("key", "place")
     candidates = stored(
-        lines.select("place", "line").join(wanted, "place").select("key", "place", words_of(F.col("line")).alias("words"))
-        .filter(F.col("key") == line_key(F.col("words"))).dropDuplicates(["key"]).withColumn("framed", framed(F.col("words"))),
+        first_lines(lines, wanted).withColumn("framed", framed(F.col("words"))),
         "line-candidates",
     )
     # These keys are quick to work out but don't know the order of words, so only variants that share one get an exact key.

@@ -1,6 +1,9 @@
 """Line removal against a comparison of all pairs of lines, on made-up lines."""
 
+import re
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from binsight.llm import line_dedup
 
@@ -55,3 +58,12 @@ def test_lines_go_as_in_a_comparison_of_all_pairs(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()}
     assert [got[i] for i in range(len(texts))] == kept_lines(texts)
+
+
+def test_lines_are_found_again_without_sorting_by_their_words(spark):
+    lines = spark.createDataFrame([(1, "a b c"), (1, "d e f"), (2, "a b c")], "place long, line string")
+    wanted = lines.limit(1).select(line_dedup.line_key(line_dedup.words_of(F.col("line"))).alias("key"), "place").hint("merge")
+    found = line_dedup.first_lines(lines, wanted)
+    assert [(r.place, r.words) for r in found.collect()] == [(1, ["a", "b", "c"])]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortMergeJoin \[place#\d+L\], \[place#\d+L\]", plan), plan
