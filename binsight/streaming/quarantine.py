@@ -14,9 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binsight.functions.timeparse import event_time
 from binsight.session import path_exists
 from binsight.streaming.common import new_messages, remember, run_to_end, stream_table
-from binsight.streaming.state import merge_reading_changes, reading_changes, reading_events, reading_state
+from binsight.streaming.state import merge_reading_changes, reading_changes, reading_state
 from binsight.streaming.versioned import VersionedTable
 
 WAITING_SCHEMA = ("message_id bigint, received_at timestamp, container_id string, timestamp string, "
@@ -46,8 +47,8 @@ def start_state_with_quarantine(spark: SparkSession, source_dir: str, registrati
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         registered = registrations().groupBy("container_id").agg(F.min("registered_at").alias("registered_at"))
-        fresh = new_messages(batch, batch_id, seen).persist()
-        messages = judged(fresh, registered)
+        # Judged once and kept: every later step is a filter and needs no join with all messages.
+        messages = judged(new_messages(batch, batch_id, seen), registered).persist()
         store = lambda rows, folder: rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
         store(messages.where("reason is not null").select("message_id", "container_id", "received_at", "reason"), quarantine)
 
@@ -56,13 +57,13 @@ def start_state_with_quarantine(spark: SparkSession, source_dir: str, registrati
         free = held.join(registered, "container_id")
         store(free.select("message_id", F.greatest("registered_at", "received_at").alias("released_at")), released)
         applied = messages.where("reason is null").select(*WAITING_COLUMNS).unionByName(free.select(*WAITING_COLUMNS))
-        changes = reading_changes(reading_events(applied, registered))
+        changes = reading_changes(applied.withColumn("event_ts", event_time(F.col("timestamp"), F.col("received_at"))))
         state.replace(batch_id, lambda before: merge_reading_changes(before.unionByName(changes)))
         waiting.replace(batch_id, lambda before: held.join(registered, "container_id", "left_anti"))
-        remember(fresh, batch_id, seen)
-        fresh.unpersist()
+        remember(messages, batch_id, seen)
+        messages.unpersist()
 
-    messages = stream_table(spark, source_dir, "sensor_messages", max_files)
+    messages = stream_table(spark, source_dir, "sensor_messages", max_files).select(*WAITING_COLUMNS)
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

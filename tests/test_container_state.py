@@ -91,3 +91,12 @@ def test_waiting_readings_are_applied_once(spark, containers, scratch_dir):
         rows, current = run(registered[1])
         assert rows[1] == ("unknown_container", at(5)) and rows[5][1] is None and set(rows) == {1, 3, 4, 5}
         assert current == {"a": (40, 2), "b": (50, 1)}
+
+
+def test_messages_meet_the_registered_containers_once(spark, scratch_dir, monkeypatch):
+    land_files(spark, scratch_dir, [message(1, 1, "a", 40.0), message(2, 2, "b", 50.0)])
+    plans, merge = [], quarantine.reading_changes
+    monkeypatch.setattr(quarantine, "reading_changes", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or merge(rows))
+    table = spark.createDataFrame([("a", at(0)), ("b", at(9))], "container_id string, registered_at timestamp")
+    assert [r.message_id for r in quarantine.run_quarantine_replay(spark, scratch_dir, table, f"{scratch_dir}/out").collect()] == [2]
+    assert len(plans) == 1 and "LeftSemi" not in plans[0] and "latitude" not in plans[0]
