@@ -82,6 +82,14 @@ def test_json_objects_stop_at_the_first_malformed(text, n):
     assert len(got) == n
 
 
+def test_files_of_one_partition_are_unpacked_by_many_tasks(spark):
+    rows = [(k, "sensors/x.gz", gzip.compress(b'{"container_id": "c%d"}' % k)) for k in range(60)]
+    files = spark.createDataFrame(rows, "batch_id long, path string, body binary").coalesce(1)
+    read = parse_sensor_files(files).select("container_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.container_id for r in read) == sorted(f"c{k}" for k in range(60))
+    assert len({r.task for r in read}) > 3
+
+
 def test_parse_sensor_files(spark):
     # Made-up landing files for the test: clean, text numbers, truncated tail, corrupt and empty bodies.
     good = gzip.compress(b'{"container_id":"C1","timestamp":"2026-03-02T01:00:00Z","fill_level":"55.5",'
