@@ -13,13 +13,14 @@ places of their class by rank.
 from __future__ import annotations
 
 import os
-import re
 import sys
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +38,10 @@ TOLERANCE = 0.002
 TURNS = 10
 #: Weight of the best prices so far against those of the present patterns.
 STEADINESS = 0.8
-#: Words whose ids a Python worker remembers. A task of some million words has about half a million distinct ones.
+#: Words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
+#: New words given to the tokenizer as one text, and characters of text that are tokenized at once.
+JOINED_WORDS, PART_CHARACTERS = 64, 1 << 24
 
 
 class WordTokenizer:
@@ -47,29 +50,64 @@ class WordTokenizer:
     The tokenizer treats white space as a border and nothing else of it, so a
     text's ids are those of its words in a row. Most words come again, most of
     all without the punctuation behind them, which never shares an id with a
-    letter or digit.
+    letter or digit. So only distinct words are looked up, and new ones are
+    tokenized many at a time, with a bar behind each that shows where it ends.
     """
 
-    behind_word = re.compile(r"(?<=[^\W_])([.,;:!?])(?=[ \n])")
+    behind_word = r"([0-9A-Za-z])([!#$%&*,.:;?]+)([ \n])"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.bar, = self.tokenizer.encode("|", add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}
+
+    def new_ids(self, words: list[str]) -> dict[str, bytes]:
+        """Each of ``words`` with its ids."""
+        # Between letters and digits, a bar is a token of its own. Some letters beyond Latin-1 turn into a letter and a mark.
+        plain = [w for w in words if w and w[0].isalnum() and w[-1].isalnum() and max(w[0], w[-1]) < "\u0100" and "|" not in w]
+        others = list(set(words).difference(plain))
+        together = ["|".join([*plain[at : at + JOINED_WORDS], ""]) for at in range(0, len(plain), JOINED_WORDS)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(together + others, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded[: len(together)]), "<u4")
+        ends, joined = (4 * np.flatnonzero(ids == self.bar)).tolist(), ids.tobytes()
+        found = dict(zip(plain, map(joined.__getitem__, map(slice, [0, *(e + 4 for e in ends)], ends)), strict=True))
+        found.update((w, np.array(i, "<u4").tobytes()) for w, i in zip(others, encoded[len(together) :]))
+        return found
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        split = [self.behind_word.sub(r" \1", t).replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        ids = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        joined, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), [*accumulate(4 * len(i) for i in ids)]
-        self.known.update(zip(new, map(joined.__getitem__, map(slice, [0, *ends], ends))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
+            self.known = {}
+        apart = pc.replace_substring_regex(pa.array(texts, pa.string()), self.behind_word, r"\1 \2\3")
+        split = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+        new = self.new_ids([w for w in distinct if w not in self.known])
+        ids = [new[w] if w in new else self.known[w] for w in distinct]
+        # Words that stand here once are many and seldom come again.
+        again = np.flatnonzero(np.bincount(place, minlength=len(distinct)) > 1).tolist()
+        self.known.update((distinct[k], ids[k]) for k in again)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        # Each word's ids are copied from where the distinct words' ids lie to where the word stands.
+        ends = np.concatenate([[0], np.cumsum(sizes[place])])
+        source = np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])
+        found = np.frombuffer(b"".join(ids), "<u4")[source]
+        return [found[start:end].tobytes() for start, end in pairwise(ends[split.offsets.to_numpy()])]
+
+
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which serves one task after the other.
+
+    A function sent to a task brings new globals along, so what should outlast
+    the task is kept with the imported package.
+    """
+    import tokenizers
 
-_tokenizers: dict[str, WordTokenizer] = {}
+    kept = vars(tokenizers).setdefault("_word_tokenizers", {})
+    if path not in kept:
+        kept[path] = WordTokenizer(path)
+    return kept[path]
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -84,13 +122,11 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str | None = None, capacit
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if path not in _tokenizers:
-            _tokenizers[path] = WordTokenizer(path)
+        tokenize = word_tokenizer(path)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+            for _, part in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // PART_CHARACTERS):
                 rows = []
-                for doc, ids in zip(part["doc_id"], _tokenizers[path]([t or "" for t in part["text"]])):
+                for doc, ids in zip(part["doc_id"], tokenize([t or "" for t in part["text"]])):
                     ids += closing
                     n = len(ids) // 4
                     rows += [(doc, s, min(capacity, n - s), n, ids[4 * s : 4 * (s + capacity)]) for s in range(0, n, capacity)]

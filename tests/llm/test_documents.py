@@ -129,6 +129,20 @@ def test_packed_pieces_restore_every_document(spark):
     assert {r.ids_crc32 for r in digests.filter("doc_id < 2").collect()} == {zlib.crc32(b"\1\0\0\0")}
 
 
+def test_words_are_remembered_and_keep_their_ids():
+    from pyspark import cloudpickle
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenize = packing.word_tokenizer(path)
+    odd = ["a|b | c", "<|endoftext|> x", "\u0130 H\u0130 \u00e9t\u00e9, \u00e9t\u00e9.", "don't 's\tx\u0308 \u0308", "wow?!* wow*** 42, (42)", "", " \n "]
+    plain = tokenize.tokenizer.encode_batch(odd, add_special_tokens=False)
+    for _ in range(2):
+        assert tokenize(odd) == [np.array(e.ids, "<u4").tobytes() for e in plain]
+    assert "wow" in tokenize.known and "don't" not in tokenize.known
+    # A task gets its functions with globals of their own, and finds the words of the tasks before it.
+    assert cloudpickle.loads(cloudpickle.dumps(packing.word_tokenizer))(path) is tokenize
+
+
 def test_disguised_toxic_words_are_found(spark):
     # Made-up texts: "blockhead" stands for the words that make a text toxic.
     clean = [sentence(s, 40) + f" only{'abcdefghij'[s % 10]}{'klmnopqrst'[s // 10 % 10]}longword" for s in range(300)]
