@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -38,10 +38,10 @@ TOLERANCE = 0.002
 TURNS = 10
 #: Weight of the best prices so far against those of the present patterns.
 STEADINESS = 0.8
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Words whose ids a Python worker remembers. It keeps their memory while later jobs run.
+REMEMBERED = 200_000
 #: New words given to the tokenizer as one text, and characters of text that are tokenized at once.
-JOINED_WORDS, PART_CHARACTERS = 64, 1 << 24
+JOINED_WORDS, PART_CHARACTERS = 64, 1 << 21
 
 
 class WordTokenizer:
@@ -110,6 +110,19 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return kept[path]
 
 
+def cut_texts(batch: pd.DataFrame, tokenize: Callable[[list[str]], list[bytes]], capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
+    """The pieces of a batch of documents, tokenized a part at a time so that memory does not grow with the batch."""
+    closing = np.array([end_id], "<u4").tobytes()
+    for _, part in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // PART_CHARACTERS):
+        rows = []
+        for doc, ids in zip(part["doc_id"], tokenize([t or "" for t in part["text"]])):
+            ids += closing
+            n = len(ids) // 4
+            rows += [(doc, s, min(capacity, n - s), n, ids[4 * s : 4 * (s + capacity)]) for s in range(0, n, capacity)]
+        frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+        yield frame.astype({"doc_id": "Int64"})
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of at most ``capacity``.
 
@@ -118,20 +131,12 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str | None = None, capacit
     is a file that every executor can read.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    closing = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenize = word_tokenizer(path)
         for batch in batches:
-            for _, part in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // PART_CHARACTERS):
-                rows = []
-                for doc, ids in zip(part["doc_id"], tokenize([t or "" for t in part["text"]])):
-                    ids += closing
-                    n = len(ids) // 4
-                    rows += [(doc, s, min(capacity, n - s), n, ids[4 * s : 4 * (s + capacity)]) for s in range(0, n, capacity)]
-                frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
-                yield frame.astype({"doc_id": "Int64"})
+            yield from cut_texts(batch, tokenize, capacity, end_id)
 
     return documents.select("doc_id", "text").mapInPandas(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 

@@ -2,9 +2,11 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -143,6 +145,17 @@ def test_words_are_remembered_and_keep_their_ids():
     assert cloudpickle.loads(cloudpickle.dumps(packing.word_tokenizer))(path) is tokenize
 
 
+def test_tokenizing_a_large_batch_takes_little_memory():
+    # Made-up texts of 16 million characters in all.
+    batch = pd.DataFrame({"doc_id": range(4000), "text": ["the oak and the elm " * 200] * 4000})
+    tokenize = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    tracemalloc.start()
+    pieces = sum(len(p) for p in packing.cut_texts(batch, tokenize, 2048, 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces == 4000 and peak < 60_000_000
+
+
 def test_disguised_toxic_words_are_found(spark):
     # Made-up texts: "blockhead" stands for the words that make a text toxic.
     clean = [sentence(s, 40) + f" only{'abcdefghij'[s % 10]}{'klmnopqrst'[s // 10 % 10]}longword" for s in range(300)]
