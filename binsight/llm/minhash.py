@@ -10,8 +10,8 @@ What survives is verified on the full sets.
 
 Copies of one text would make all pairs of each other. So equal sets take part
 once, turns with more and more leaders go on only under keys whose documents
-are not connected yet, and documents are not paired if the shingles that only
-one of them has rule out a link.
+are not connected yet, and a small sketch of each set rules out pairs that are
+just too different for a link before they are made.
 """
 
 from __future__ import annotations
@@ -39,6 +39,12 @@ BANDS, BAND_PLACES = 27, 5
 BATCH_PLACES, MISS = 27, 1e-5
 #: Leaders per key grow by this factor with each turn.
 MORE_LEADERS = 8
+#: 64-bit parts of a set's sketch.
+SKETCH_PARTS = 16
+#: Most bits of the filter that tells which texts are read again; there are 16 per text up to then.
+FILTER_BITS = 1 << 27
+#: Up to so many pairs are sent to the sets that they need, instead of shuffling all sets.
+FEW_PAIRS = 500_000
 SEED = 42
 #: Shingles hashed at once, and words whose hashes a Python worker remembers.
 HASHED, REMEMBERED = 2048, 1_000_000
@@ -88,24 +94,32 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (mixed(least) >> np.uint64(32)).astype("<u4")
 
 
-def with_signatures(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per row: doc_id, n_shingles, content (equal for equal sets, null for empty ones), signature and keys."""
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of 64 * SKETCH_PARTS slots a bit: whether an odd number of the set's hashes falls into it.
 
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A hash that two sets share changes neither or both, so they differ in at
+    most as many bits as there are hashes that only one of them has.
+    """
+    slots = np.bincount((hashes % np.uint64(64 * SKETCH_PARTS)).astype(np.int64), minlength=64 * SKETCH_PARTS)
+    return np.packbits((slots % 2).astype(bool)).view("i8")
+
+
+def with_keys(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """Per row: doc_id, n_shingles, content (equal for equal sets, null for empty ones) and keys."""
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 if not len(found := shingles(text, words)):
-                    rows.append((doc, 0, None, None, None))
+                    rows.append((doc, 0, None, None))
                     continue
-                places = signature(found)
-                bands = places.astype(np.uint64).reshape(BANDS, BAND_PLACES)
+                bands = signature(found).astype(np.uint64).reshape(BANDS, BAND_PLACES)
                 keys = mixed((bands * _JOINING[:BAND_PLACES]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-                rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), places.tobytes(), keys.view("i8")))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "signature", "keys"]).astype({"doc_id": "Int64"})
+                rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.view("i8")))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "keys"]).astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(
-        signed, "doc_id long, n_shingles long, content binary, signature binary, keys array<long>")
+    return documents.select("doc_id", "text").mapInPandas(keyed, "doc_id long, n_shingles long, content binary, keys array<long>")
 
 
 def least_matches(places: int, percent: int = SIMILAR_PERCENT, miss: float = MISS) -> int:
@@ -140,23 +154,41 @@ def likely_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) for the rows of ``wanted`` (node, doc, content), read again from their texts."""
+    """(node, shingles, signature, sketch) for the rows of ``wanted`` (node, doc, content), read again from their texts.
+
+    A filter of bits by doc_id, whose size is bounded, leaves out most other
+    texts where they are read, so that no text is shuffled. The contents
+    decide in the end.
+    """
+    bits = min(FILTER_BITS, 1 << max(15, (16 * wanted.count()).bit_length()))
+    slot = lambda doc: F.pmod(F.xxhash64(doc), F.lit(bits))
+    # Bits are numbered from 1.
+    blocks = wanted.select((slot("doc") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    is_wanted = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for block in blocks:
+        is_wanted[block["block"] - 1] = np.frombuffer(block["bits"], np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(is_wanted.reshape(-1))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t, words) for t in batch["text"]]
-            yield pd.DataFrame({"found": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view("i8") for s in sets]})
+            at = batch["slot"].to_numpy(np.int64)
+            sets = [shingles(t, words) for t in batch["text"][(shared.value[at >> 3] >> (at & 7) & 1).astype(bool)]]
+            sets = [s for s in sets if len(s)]
+            yield pd.DataFrame({"found": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view("i8") for s in sets],
+                                "signature": [signature(s).tobytes() for s in sets], "sketch": [sketch(s) for s in sets]}, dtype=object)
 
-    texts = documents.select("doc_id", "text").join(wanted.select("doc").distinct(), same(F.col("doc_id"), F.col("doc")), "left_semi")
-    sets = texts.select("text").mapInPandas(cut, "found binary, shingles array<long>")
-    return sets.join(wanted, F.col("found") == F.col("content")).select("node", "shingles").dropDuplicates(["node"])
+    sets = documents.select("text", slot("doc_id").alias("slot")).mapInPandas(
+        cut, "found binary, shingles array<long>, signature binary, sketch array<long>").dropDuplicates(["found"])
+    return sets.join(wanted, F.col("found") == F.col("content")).select("node", "shingles", "signature", "sketch")
 
 
-def with_own(sets: DataFrame) -> DataFrame:
-    """``sets`` (node, shingles) with n, the size of each, and own, how many of its shingles no other set has."""
-    held = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("owner"), F.max("node").alias("last"))
-    alone = held.filter("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
-    return sets.join(alone, F.col("node") == F.col("owner"), "left").select("node", "shingles", F.size("shingles").alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
+def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b) with that column of ``sets`` for each side, as a_column and b_column."""
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("of"))
+    sides = F.broadcast(sides) if pairs.count() <= FEW_PAIRS else sides
+    found = sets.select("node", column).join(sides, F.col("node") == F.col("of"))
+    return found.groupBy("a", "b").agg(*[F.first(F.when(F.col("node") == F.col(side), F.col(column)), ignorenulls=True).alias(f"{side}_{column}") for side in "ab"])
 
 
 def similar(common: Column, sizes: Column) -> Column:
@@ -165,7 +197,7 @@ def similar(common: Column, sizes: Column) -> Column:
 
 
 def similar_links(documents: DataFrame, sets: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame | None:
-    """(node, component) for the ``sets`` (node, doc, content, signature, keys) that are linked to others, or None.
+    """(node, component) for the ``sets`` (node, doc, content, keys) that are linked to others, or None.
 
     Under each key, MORE_LEADERS times as many leaders as in the turn before are
     paired with the documents behind them, unless both are connected already.
@@ -174,17 +206,14 @@ def similar_links(documents: DataFrame, sets: DataFrame, words: int = SHINGLE_WO
     documents are connected or have led.
     """
     keyed = sets.select("node", F.explode("keys").alias("key"))
-    shared = lambda rows: rows.groupBy(F.col("key").alias("shared")).agg(F.count("*").alias("size")).filter("size > 1")
-    sharing = keyed.join(shared(keyed), F.col("key") == F.col("shared")).select(F.col("node").alias("of")).distinct()
-    contested = full_sets(documents, sets.select("node", "doc", "content").join(sharing, F.col("node") == F.col("of"), "left_semi"), words)
-    contested = stored(with_own(stored(contested, "minhash-texts")), "minhash-sets")
-
-    members = keyed.join(contested.select("node", "n", "own"), "node").join(shared(keyed), F.col("key") == F.col("shared"))
-    members = stored(members.select("key", "node", "size", "n", "own"), "minhash-members")
-    reach = members.groupBy(F.col("node").alias("of")).agg(F.sum("size").alias("reach"))
+    members = stored(keyed.withColumn("size", F.count("*").over(Window.partitionBy("key"))).filter("size > 1"), "minhash-members")
+    reach = stored(members.groupBy(F.col("node").alias("of")).agg(F.sum("size").alias("reach")), "minhash-reach")
+    wanted = stored(sets.select("node", "doc", "content").join(reach, F.col("node") == F.col("of"), "left_semi"), "minhash-wanted")
+    contested = stored(full_sets(documents, wanted, words), "minhash-sets")
     members = stored(members.join(reach, F.col("node") == F.col("of")).select(
-        "key", "size", F.struct(-F.col("reach"), "node").alias("place"), "node", "n", "own"), "minhash-places")
-    signatures = sets.select("node", "signature")
+        "key", "size", F.struct(-F.col("reach"), "node").alias("place"), "node"), "minhash-places")
+    parts = [f"part_{k}" for k in range(SKETCH_PARTS)]
+    sketches = contested.select(F.col("node").alias("of"), F.size("shingles").alias("n"), *[F.col("sketch")[k].alias(part) for k, part in enumerate(parts)])
 
     links, components, leaders, led = None, None, 1, 0
     while True:
@@ -194,23 +223,23 @@ def similar_links(documents: DataFrame, sets: DataFrame, words: int = SHINGLE_WO
             open_keys = open_keys.withColumn("component", F.coalesce("group", "node")).drop("of", "group")
             apart = open_keys.groupBy(F.col("key").alias("apart")).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
             open_keys = open_keys.join(apart, F.col("key") == F.col("apart"), "left_semi")
-        open_keys = stored(open_keys.select("key", "place", "node", "n", "own", "component"), "minhash-open")
+        open_keys = stored(open_keys.select("key", "place", "node", "component"), "minhash-open")
         if open_keys.isEmpty():
             return components
         order = Window.partitionBy("key").orderBy("place")
         leading = open_keys.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders).filter(F.col("rank") > led)
-        leading = leading.select(F.col("key").alias("of"), F.col("place").alias("ahead"), F.col("node").alias("a"), F.col("component").alias("group"),
-                                 F.col("n").alias("a_n"), F.col("own").alias("a_own"))
-        behind = (F.col("key") == F.col("of")) & (F.col("place") > F.col("ahead")) & (F.col("component") != F.col("group"))
-        possible = similar(F.least(F.col("n") - F.col("own"), F.col("a_n") - F.col("a_own")), F.col("n") + F.col("a_n"))
-        pairs = open_keys.join(leading, behind & possible).select("a", F.col("node").alias("b")).distinct()
-        for side in "ab":
-            pairs = pairs.join(signatures.toDF("of", f"{side}_signature"), F.col(side) == F.col("of")).drop("of")
-        pairs = stored(likely_pairs(pairs), "minhash-pairs")
-        for side in "ab":
-            pairs = pairs.join(contested.select(F.col("node").alias("of"), F.col("shingles").alias(f"{side}_set")), F.col(side) == F.col("of")).drop("of")
-        linked = similar(F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set"))
-        found = stored(pairs.filter(linked).select("a", "b"), "minhash-links")
+        possible = (F.col("place") > F.col("ahead")) & (F.col("component") != F.col("group"))
+        if led:
+            # One leader per key makes no more pairs than there are members; more of them could.
+            open_keys, leading = (rows.join(sketches, F.col("node") == F.col("of")).drop("of") for rows in (open_keys, leading))
+            differing = sum((F.bit_count(F.col(part).bitwiseXOR(F.col(f"a_{part}"))) for part in parts), F.lit(0))
+            sizes = F.col("n") + F.col("a_n")
+            possible = possible & similar((sizes - differing) / 2, sizes)
+        leading = leading.drop("rank").withColumnsRenamed({"key": "of", "place": "ahead", "node": "a", "component": "group"} | {c: f"a_{c}" for c in ["n", *parts]})
+        pairs = stored(open_keys.join(leading, (F.col("key") == F.col("of")) & possible).select("a", F.col("node").alias("b")).distinct(), "minhash-pairs")
+        likely = stored(likely_pairs(with_both(pairs, contested, "signature")), "minhash-likely")
+        linked = similar(F.size(F.array_intersect("a_shingles", "b_shingles")), F.size("a_shingles") + F.size("b_shingles"))
+        found = stored(with_both(likely, contested, "shingles").filter(linked).select("a", "b"), "minhash-links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
@@ -226,11 +255,11 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     with nothing. A null doc_id never names a group unless it is alone in it.
     Repeated rows each get a row. An empty table gives an empty result.
     """
-    prints = stored(with_signatures(documents, words).withColumn("node", F.monotonically_increasing_id()), "minhash-signatures")
+    prints = stored(with_keys(documents, words).withColumn("node", F.monotonically_increasing_id()), "minhash-keys")
     contents = stored(prints.filter("n_shingles > 0").groupBy(F.col("content").alias("of")).agg(
         F.min("node").alias("first"), F.min("doc_id").alias("smallest")), "minhash-contents")
     sets = prints.join(contents.select("first"), F.col("node") == F.col("first"), "left_semi").withColumnRenamed("doc_id", "doc")
-    linked = similar_links(documents, stored(sets, "minhash-distinct"), words)
+    linked = similar_links(documents, sets, words)
     if linked is not None:
         contents = contents.join(linked, F.col("first") == F.col("node"), "left").withColumn("first", F.coalesce("component", "first"))
         named = contents.groupBy(F.col("first").alias("group")).agg(F.min("smallest").alias("component_id"))

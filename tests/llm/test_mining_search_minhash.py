@@ -136,6 +136,34 @@ def test_minhash_finds_all_groups(spark):
     assert sorted((r.n_shingles, r.component_id or 0) for r in minhash.near_duplicates(unnamed).collect()) == [(1, 0), (2, 9), (2, 9)]
 
 
+def test_copies_just_too_different_are_not_paired(spark, monkeypatch):
+    # Made-up copies of one text, about 0.7 alike. Each changed passage stands in two of them, so no copy has it alone.
+    rng, compared = np.random.default_rng(9), []
+    original, texts = [f"w{k}" for k in range(200)], []
+    changes = [(at, f"x{k}") for k, at in enumerate(rng.permutation(np.tile(np.arange(4, 196, 4), 25)))]
+    for turn in range(2):
+        order = rng.permutation(len(changes))
+        for start in range(0, len(order), 9):
+            copy = original.copy()
+            for k in order[start : start + 9]:
+                copy[changes[k][0]] = changes[k][1]
+            texts.append(" ".join(copy))
+    likely = minhash.likely_pairs
+    monkeypatch.setattr(minhash, "likely_pairs", lambda pairs: compared.append(pairs.count()) or likely(pairs))
+    documents = list(enumerate(texts))
+    got = minhash.near_duplicates(spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_groups(documents)
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(10)
+    for n in (1, 30, 300, 5000):
+        a, b = (np.unique(np.concatenate([rng.integers(0, 2**63, n, np.uint64), np.arange(n, dtype=np.uint64)])) for _ in range(2))
+        differing = sum(int(x).bit_count() for x in minhash.sketch(a).view("u8") ^ minhash.sketch(b).view("u8"))
+        assert differing <= len(np.setxor1d(a, b)) and (n > 30 or differing > n)
+
+
 def test_batches_keep_similar_pairs():
     # A pair at the limit passes all batches but for a chance of about the stated one each.
     rng = np.random.default_rng(8)
